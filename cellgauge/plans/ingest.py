@@ -130,13 +130,19 @@ def import_counts(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RU
     return ops.import_counts(i.files, rejects, union, ops.dedup_batch(typed), appended)
 
 
-def _manifest_token(files: DataFrame) -> str:
-    """An order-independent digest of the manifest: the same input gives the same token."""
-    row = files.agg(
+def _input_token(inputs: ImportInputs) -> str:
+    """An order-independent digest of the manifest and the lines: the same input
+    gives the same token, so a restarted import finds its own stage."""
+    f = inputs.files.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("file_id", "batch_id", "file_path").cast("decimal(38,0)")).alias("h"),
     ).first()
-    return f"{row['n']}_{row['h'] if row['h'] is not None else 0}".replace("-", "m")
+    r = inputs.rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("file_id", "line_no").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    parts = [f["n"], f["h"] or 0, r["n"], r["h"] or 0]
+    return "_".join(str(p) for p in parts).replace("-", "m")
 
 
 def run_import(
@@ -157,7 +163,7 @@ def run_import(
     profiles_root = f"{store_dir}/profiles"
     records = spark.read.schema(RECORDS_SCHEMA).parquet(records_path)
     profiles = _current_profiles(spark, profiles_root)
-    token = _manifest_token(inputs.files)
+    token = _input_token(inputs)
     stage = f"{store_dir}/_imports/{token}"
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{stage}/appended/_SUCCESS")
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
