@@ -44,7 +44,6 @@ ISO_PATTERN = (
 US_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:[ ]+([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(c: str | Column) -> Column:
@@ -151,5 +150,5 @@ def clean_timestamp(c: str | Column, allow_epoch: str | Column | bool = False) -
         .when(n < F.lit(10**17), F.floor(exact / 1000000))
         .otherwise(F.floor(exact / 1000000000))
     ).cast("long")
-    epoch = F.when(n.isNotNull(), F.timestamp_add("SECOND", secs, _EPOCH))
+    epoch = F.when(n.isNotNull(), F.timestamp_add("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
     return F.coalesce(epoch, parsed)

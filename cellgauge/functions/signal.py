@@ -20,7 +20,11 @@ BAND_COLORS = {
     "Unknown": "gray",
 }
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a wall-clock time."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(c: str | Column) -> Column:
@@ -58,7 +62,7 @@ def cell_key(mcc="mcc", mnc="mnc", lac="lac", cell_id="cell_id") -> Column:
 
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 of a wall-clock (timestamp_ntz) time."""
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, _c(ts))
+    return F.timestamp_diff("SECOND", epoch_ntz(), _c(ts))
 
 
 def fingerprint(

@@ -15,7 +15,11 @@ BY_PROFILE = ("profile_id",)
 DASH = "—"
 PRESETS = {"weak_signal": WEAK_SIGNAL_COLUMNS, "outliers": OUTLIER_COLUMNS, "listing": LISTING_COLUMNS}
 LOG_TYPES = ("INCOMING", "OUTGOING", "MISSED")
-_NEWEST_FIRST = (F.col("timestamp").desc_nulls_last(), F.col("id"))
+
+
+def _newest_first() -> list[Column]:
+    return [F.col("timestamp").desc_nulls_last(), F.col("id")]
+
 _VIEW = ("id", "timestamp", "call_type", "phone_number", "duration")
 
 
@@ -60,7 +64,7 @@ FROM profiles p LEFT JOIN call_records r ON r.profile_id = p.id GROUP BY ALL"""
 
 
 def _ranked_view(rows: DataFrame, by: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    ranked = rank_within(rows, by, list(_NEWEST_FIRST))
+    ranked = rank_within(rows, by, _newest_first())
     return ranked.select(*by, "rank", *_VIEW, *extra)
 
 
@@ -102,7 +106,7 @@ def recent_records(records: DataFrame, n: int = 50, by: Sequence[str] = BY_PROFI
     keys = by or ["_scope"]
     if not by:
         records = records.withColumn("_scope", F.lit(0))
-    keep = top_n_within(records, keys, list(_NEWEST_FIRST), n)
+    keep = top_n_within(records, keys, _newest_first(), n)
     counts = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
     shown = F.least(F.col("_total"), F.lit(n))
     joined = keep.join(counts, on=keys, how="inner")
