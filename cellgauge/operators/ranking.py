@@ -3,10 +3,17 @@
 ``Window.partitionBy(group).orderBy(...)`` sends every row of a group to one
 task. When a single profile can hold a third of all records, that task is the
 whole job. ``rank_within`` instead range-partitions the rows on the full sort
-key (group, order..., unique tie-breaker), so a large group is spread over many
-tasks; each task counts its rows per group, a small window over those counts
-(one row per task and group) gives each task's starting offset, and a row's
-number is its offset plus its position inside the task.
+key (group, order..., ending in a unique key), so a large group is spread over
+many tasks. Each task's rows are tagged with the task number and their position
+in it, and the tagged rows are written once as a Parquet table in the shared
+checkpoint folder. From that table a small aggregation counts rows per task and
+group, a window over those counts (one row per task and group) gives each
+task's starting offset, and a row's number is its offset plus its position.
+
+Writing the tagged rows cuts the lineage: range bounds come from sampling, and a
+re-executed shuffle over shuffled input may sample differently, so counts and
+positions must come from one materialisation. The written table also survives
+the loss of executors.
 
 For "first n per group" use ``top_n_within`` instead: Spark plans it as a
 ``WindowGroupLimit`` that trims every task to n rows per group before the
@@ -20,30 +27,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellgauge.session import new_run_dir
+
 _PART = "_rank_part"
 _POS = "_rank_pos"
 
+# Sort directions for ``order`` items given as (column, direction).
+_DIRECTIONS = {
+    "asc": lambda c: c.asc(),
+    "desc": lambda c: c.desc(),
+    "asc_nulls_first": lambda c: c.asc_nulls_first(),
+    "asc_nulls_last": lambda c: c.asc_nulls_last(),
+    "desc_nulls_first": lambda c: c.desc_nulls_first(),
+    "desc_nulls_last": lambda c: c.desc_nulls_last(),
+}
+
+OrderItem = str | tuple[str, str]
+
 
-def _cols(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+def _split(order: Sequence[OrderItem]) -> tuple[list[str], list[Column]]:
+    names, sorts = [], []
+    for item in order:
+        name, how = (item, "asc") if isinstance(item, str) else item
+        names.append(name)
+        sorts.append(_DIRECTIONS[how](F.col(name)))
+    return names, sorts
+
+
+def sort_columns(order: Sequence[OrderItem]) -> list[Column]:
+    return _split(order)[1]
 
 
 def rank_within(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[OrderItem],
     name: str = "rank",
 ) -> DataFrame:
-    """Add ``name``: 1-based row number of each row within its ``by`` group.
+    """Add ``name``: the 1-based row number of each row within its ``by`` group.
 
-    ``order`` must be a strict total order inside a group (end it with a unique
-    key), so the numbering is deterministic.
+    ``order`` names columns, each optionally with a direction such as
+    ``("timestamp", "desc_nulls_last")``; together with ``by`` they must be
+    unique per row, so the numbering is a strict, repeatable order.
     """
     by = list(by)
-    ordered = df.orderBy(*_cols(by), *_cols(order))
+    order_names, order_sorts = _split(order)
+    sort_keys = [*[F.col(c).asc_nulls_first() for c in by], *order_sorts]
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    ordered = df.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys)
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id()
     )
+    path = f"{new_run_dir(spark, 'rank')}/tagged"
+    tagged.write.parquet(path)
+    tagged = spark.read.parquet(path)
+
     counts = tagged.groupBy(_PART, *by).agg(
         F.count(F.lit(1)).alias("_rank_n"), F.min(_POS).alias("_rank_first")
     )
@@ -51,28 +91,32 @@ def rank_within(
     offsets = counts.withColumn(
         "_rank_before", F.coalesce(F.sum("_rank_n").over(before), F.lit(0))
     ).drop("_rank_n")
-    keys = [_PART, *by]
+    part_keys = [_PART, *by]
     o = offsets.select(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(keys)], "_rank_before", "_rank_first"
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(part_keys)], "_rank_before", "_rank_first"
     )
-    cond = [tagged[c].eqNullSafe(o[f"_o{i}"]) for i, c in enumerate(keys)]
-    joined = tagged.join(o, on=cond, how="inner").drop(*[f"_o{i}" for i in range(len(keys))])
+    # One offset row per task and group: AQE broadcasts it while it is small.
+    cond = [tagged[c].eqNullSafe(o[f"_o{i}"]) for i, c in enumerate(part_keys)]
     rank = F.col("_rank_before") + (F.col(_POS) - F.col("_rank_first")) + 1
-    return joined.withColumn(name, rank.cast("long")).drop(
-        _PART, _POS, "_rank_before", "_rank_first"
+    return (
+        tagged.join(o, on=cond, how="inner")
+        .withColumn(name, rank.cast("long"))
+        .select(*df.columns, name)
     )
 
 
 def top_n_within(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[OrderItem],
     n: int,
     name: str = "rank",
 ) -> DataFrame:
     """Keep the first ``n`` rows of each ``by`` group in ``order``, numbered 1..n."""
+    sorts = sort_columns(order)
     if by:
-        w = Window.partitionBy(*by).orderBy(*_cols(order))
+        w = Window.partitionBy(*by).orderBy(*sorts)
         return df.withColumn(name, F.row_number().over(w).cast("long")).filter(F.col(name) <= n)
-    top = df.orderBy(*_cols(order)).limit(n)
-    return rank_within(top, [], order, name)
+    # Pooled: a global top-n, then numbering of at most n rows.
+    top = df.orderBy(*sorts).limit(n)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*sorts)).cast("long"))

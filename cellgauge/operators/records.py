@@ -17,8 +17,8 @@ PRESETS = {"weak_signal": WEAK_SIGNAL_COLUMNS, "outliers": OUTLIER_COLUMNS, "lis
 LOG_TYPES = ("INCOMING", "OUTGOING", "MISSED")
 
 
-def _newest_first() -> list[Column]:
-    return [F.col("timestamp").desc_nulls_last(), F.col("id")]
+def _newest_first() -> list:
+    return [("timestamp", "desc_nulls_last"), "id"]
 
 _VIEW = ("id", "timestamp", "call_type", "phone_number", "duration")
 
@@ -181,7 +181,7 @@ FROM call_records"""
 
 def list_contacts(contacts: DataFrame) -> DataFrame:
     """All contacts ranked by label (byte order, NULL first), then number."""
-    ranked = rank_within(contacts, [], [F.col("label").asc_nulls_first(), F.col("phone_number")])
+    ranked = rank_within(contacts, [], [("label", "asc_nulls_first"), "phone_number"])
     return ranked.select("rank", "phone_number", "label", "notes", "updated_at")
 
 

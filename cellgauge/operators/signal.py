@@ -186,7 +186,7 @@ def top_cells(records: DataFrame, n: int = 5, by: Sequence[str] = BY_PROFILE) ->
         .groupBy(*by, "cell_id")
         .agg(F.avg("rsrp").alias("_avg"), F.count(F.lit(1)).alias("samples"))
     )
-    ranked = top_n_within(cells, by, [F.desc("_avg"), F.col("cell_id")], n)
+    ranked = top_n_within(cells, by, [("_avg", "desc"), "cell_id"], n)
     return ranked.select(*by, "rank", "cell_id", round2("_avg").alias("avg_rsrp"), "samples")
 
 
