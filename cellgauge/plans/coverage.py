@@ -61,9 +61,9 @@ def coverage_report(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_
     resolved = spark.read.parquet(f"{run}/resolved")
     ops.upsert_cell_locations(saved, resolved, run_time).write.parquet(f"{run}/cell_locations")
     cells = cell_signal_table(records)
-    cells.write.partitionBy("profile_id").parquet(f"{run}/cells")
+    cells.write.parquet(f"{run}/cells")
     cells = spark.read.parquet(f"{run}/cells")
     points = ops.coverage_points(cells, resolved)
-    points.write.partitionBy("profile_id").parquet(f"{run}/coverage_points")
+    points.sortWithinPartitions("profile_id").write.parquet(f"{run}/coverage_points")
     points = spark.read.parquet(f"{run}/coverage_points")
     return ops.coverage_summary(cells, points)

@@ -234,3 +234,14 @@ def ingest_exports(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_R
     seed_store(spark, data_dir, store)
     paths = run_import(spark, ImportInputs.read(spark, data_dir), store, run_time)
     return spark.read.schema(RECORDS_SCHEMA).parquet(paths["records"]).select(*RECORD_COLUMNS)
+
+
+def import_export_files(
+    spark: SparkSession, manifest: DataFrame, store_dir: str, run_time: str = DEFAULT_RUN_TIME
+) -> dict[str, str]:
+    """Import landed CSV/JSON export files named by ``manifest`` (file_id, batch_id,
+    batch_pos, profile_name, file_path, received_at) into the store."""
+    from cellgauge.sources.landing import read_export_files
+
+    files, rows = read_export_files(spark, manifest)
+    return run_import(spark, ImportInputs(files, rows), store_dir, run_time)

@@ -36,10 +36,13 @@ CSV_READ_OPTIONS = {**_CSV_COMMON, "nullValue": "\u0000", "emptyValue": "", "mul
 
 
 def _write(df: DataFrame, path: str, by: tuple[str, ...]) -> None:
-    writer = df.write.mode("errorifexists")
+    """Write one result table. Report tables are small per profile, so they are one
+    dataset sorted by profile rather than a folder per profile (which would mean
+    millions of tiny files with millions of profiles); Parquet row-group statistics
+    still let a reader skip to one profile."""
     if by:
-        writer = writer.partitionBy(*by)
-    writer.parquet(path)
+        df = df.sortWithinPartitions(*by)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_report_tables(recs: DataFrame, profiles: DataFrame, out: str, by: tuple[str, ...]) -> DataFrame:
