@@ -145,6 +145,18 @@ def _input_token(inputs: ImportInputs) -> str:
     return "_".join(str(p) for p in parts).replace("-", "m")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def _stage(spark: SparkSession, df_fn, path: str) -> DataFrame:
+    """Write a step's result once (skipped when a finished copy exists) and read it back."""
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        df_fn().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_import(
     spark: SparkSession,
     inputs: ImportInputs,
@@ -154,9 +166,12 @@ def run_import(
     """Import the exports into the store at ``store_dir`` and return the paths written.
 
     The store holds ``call_records`` (Parquet, partitioned by profile_id) and
-    ``profiles``. New rows are first staged under ``_imports/<manifest token>``
-    with their ids; the stage is then appended, skipping ids the store already
-    has. A stopped run restarts from the stage, and a repeated run finds every
+    ``profiles`` (versions). Each step writes its result under
+    ``_imports/<input token>``: rejected files, the typed batch, registered
+    profiles, the new rows with their ids, and per-batch counts. Later steps read
+    those tables, so the raw lines are read twice (rejects, typed batch) and a
+    stopped run resumes at the first unfinished step. The new rows are appended
+    last, skipping ids the store already has; a repeated run finds every
     fingerprint stored and appends nothing.
     """
     records_path = f"{store_dir}/call_records"
@@ -165,26 +180,25 @@ def run_import(
     profiles = _current_profiles(spark, profiles_root)
     token = _input_token(inputs)
     stage = f"{store_dir}/_imports/{token}"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{stage}/appended/_SUCCESS")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    union, typed, registered, appended = _appended(records, profiles, inputs, run_time)
-    if not fs.exists(jvm_path):
-        rejects = exports.import_rejects(inputs.files, inputs.rows)
-        rejects.write.mode("overwrite").parquet(f"{stage}/rejects")
-        registered.write.mode("overwrite").parquet(f"{stage}/profiles")
-        staged = appended
-        staged.write.mode("overwrite").parquet(f"{stage}/appended")
-        staged_df = spark.read.parquet(f"{stage}/appended")
-        counts = ops.import_counts(inputs.files, spark.read.parquet(f"{stage}/rejects"), union, ops.dedup_batch(typed), staged_df)
-        counts.write.mode("overwrite").parquet(f"{stage}/import_counts")
-    staged_df = spark.read.parquet(f"{stage}/appended")
-    registered_df = spark.read.parquet(f"{stage}/profiles")
+
+    rejects = _stage(spark, lambda: exports.import_rejects(inputs.files, inputs.rows), f"{stage}/rejects")
+    typed = _stage(
+        spark,
+        lambda: ops.clean_export_values(exports.union_exports(inputs.files, inputs.rows, rejects)),
+        f"{stage}/typed",
+    )
+    registered = _stage(spark, lambda: ops.register_profiles(profiles, inputs.files, run_time), f"{stage}/profiles")
+    appended = _stage(spark, lambda: ops.append_new_records(records, registered, typed), f"{stage}/appended")
+    _stage(
+        spark,
+        lambda: ops.import_counts(inputs.files, rejects, typed, ops.dedup_batch(typed), appended),
+        f"{stage}/import_counts",
+    )
     # Profiles first, so every appended row has its profile.
     version = f"{profiles_root}/v_{token}"
-    vpath = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
-    if not fs.exists(vpath):
-        registered_df.select("id", "name", "created_at").write.mode("overwrite").parquet(version)
-    missing = staged_df.join(records.select("id"), "id", "left_anti")
+    if not _exists(spark, f"{version}/_SUCCESS"):
+        registered.select("id", "name", "created_at").write.mode("overwrite").parquet(version)
+    missing = appended.join(records.select("id"), "id", "left_anti")
     # No shuffle for the write: each task writes one file per profile it holds, so a
     # large profile is written by many tasks in parallel.
     (

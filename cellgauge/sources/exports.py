@@ -11,7 +11,7 @@ canonical columns, not with the number of files or layouts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgauge.config import RECORD_VALUE_COLUMNS
@@ -133,9 +133,12 @@ def import_rejects(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(files: DataFrame, rows: DataFrame, fmt: str | None = None) -> DataFrame:
-    """Lines of accepted files with their layout columns (optionally one format)."""
-    rejected = import_rejects(files, rows).select("file_id")
+def accepted_lines(
+    files: DataFrame, rows: DataFrame, fmt: str | None = None, rejects: DataFrame | None = None
+) -> DataFrame:
+    """Lines of accepted files with their layout columns (optionally one format).
+    ``rejects`` may pass an already computed (or stored) import_rejects result."""
+    rejected = (rejects if rejects is not None else import_rejects(files, rows)).select("file_id")
     ok_files = files.join(rejected, on="file_id", how="left_anti")
     if fmt is not None:
         ok_files = ok_files.filter(file_format(F.col("file_path")) == fmt)
@@ -181,14 +184,40 @@ def coalesce_aliases(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def union_exports(files: DataFrame, rows: DataFrame) -> DataFrame:
+def arrival_seq(text: DataFrame) -> DataFrame:
+    """Add ``seq``: the 1-based rank of each line within its batch in arrival order
+    (batch_pos, file_id, line_no).
+
+    A file's lines are normally numbered 1..n, so a line's rank is the number of
+    lines in earlier files of its batch plus its line_no: one aggregation per file
+    and a window over the batch's files (never over its lines). Files whose
+    numbering has gaps are ranked with the distributed ranker instead.
+    """
+    per_file = text.groupBy("batch_id", "batch_pos", "file_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
+    )
+    earlier = Window.partitionBy("batch_id").orderBy("batch_pos", "file_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_file = per_file.select(
+        "file_id",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        ((F.col("_lo") == 1) & (F.col("_hi") == F.col("_n"))).alias("_dense"),
+    )
+    # One row per file: AQE broadcasts it while it is small.
+    joined = text.join(per_file, "file_id", "inner")
+    dense = joined.filter(F.col("_dense")).withColumn("seq", F.col("_before") + F.col("line_no"))
+    gaps = rank_within(joined.filter(~F.col("_dense")), ["file_id"], ["line_no"], name="_r")
+    gaps = gaps.withColumn("seq", F.col("_before") + F.col("_r")).drop("_r")
+    return dense.unionByName(gaps).drop("_before", "_dense").withColumn("seq", F.col("seq").cast("long"))
+
+
+def union_exports(files: DataFrame, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
     """All accepted lines, CSV and JSON together, tagged with batch, file and
     ``seq``: the 1-based arrival rank within the batch (batch_pos, then line_no)."""
-    lines = accepted_lines(files, rows)
-    text = lines.select(
-        *_FILE_INFO, "line_no", "fmt", *_canonical_text(lines)
-    )
-    ranked = rank_within(text, ["batch_id"], ["batch_pos", "file_id", "line_no"], name="seq")
+    lines = accepted_lines(files, rows, rejects=rejects)
+    text = lines.select(*_FILE_INFO, "line_no", "fmt", *_canonical_text(lines))
+    ranked = arrival_seq(text)
     return ranked.select(
         "batch_id", "batch_pos", "file_id", "line_no", "seq", "file_path", "profile_name", "fmt",
         *RECORD_VALUE_COLUMNS,
