@@ -105,29 +105,25 @@ def register_profiles(spark: SparkSession, data_dir: str, run_time: str = DEFAUL
     )
 
 
-def _appended(records: DataFrame, profiles: DataFrame, i: ImportInputs, run_time: str) -> tuple[DataFrame, ...]:
-    union = exports.union_exports(i.files, i.rows)
-    typed = ops.clean_export_values(union)
-    registered = ops.register_profiles(profiles, i.files, run_time)
-    appended = ops.append_new_records(records, registered, typed)
-    return union, typed, registered, appended
+def _staged_import(spark: SparkSession, data_dir: str, run_time: str) -> dict[str, DataFrame]:
+    return stage_import(
+        spark,
+        ImportInputs.read(spark, data_dir),
+        read_table(spark, data_dir, "call_records"),
+        read_table(spark, data_dir, "profiles"),
+        new_run_dir(spark, "import"),
+        run_time,
+    )
 
 
 def append_new_records(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    i = ImportInputs.read(spark, data_dir)
-    _, _, _, appended = _appended(
-        read_table(spark, data_dir, "call_records"), read_table(spark, data_dir, "profiles"), i, run_time
-    )
-    return appended.drop("batch_id")
+    """The rows an import of the landed exports appends (steps written to a run folder)."""
+    return _staged_import(spark, data_dir, run_time)["appended"].drop("batch_id")
 
 
 def import_counts(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    i = ImportInputs.read(spark, data_dir)
-    union, typed, _, appended = _appended(
-        read_table(spark, data_dir, "call_records"), read_table(spark, data_dir, "profiles"), i, run_time
-    )
-    rejects = exports.import_rejects(i.files, i.rows)
-    return ops.import_counts(i.files, rejects, union, ops.dedup_batch(typed), appended)
+    """Per-batch counts of an import of the landed exports (steps written to a run folder)."""
+    return _staged_import(spark, data_dir, run_time)["import_counts"]
 
 
 def _input_token(inputs: ImportInputs) -> str:
@@ -157,6 +153,33 @@ def _stage(spark: SparkSession, df_fn, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_import(
+    spark: SparkSession,
+    inputs: ImportInputs,
+    records: DataFrame,
+    profiles: DataFrame,
+    stage: str,
+    run_time: str = DEFAULT_RUN_TIME,
+) -> dict[str, DataFrame]:
+    """Run the import's steps, writing each result once under ``stage`` and reading
+    it back: rejects, typed batch, registered profiles, new rows, per-batch counts.
+    A step whose finished result exists is not run again."""
+    rejects = _stage(spark, lambda: exports.import_rejects(inputs.files, inputs.rows), f"{stage}/rejects")
+    typed = _stage(
+        spark,
+        lambda: ops.clean_export_values(exports.union_exports(inputs.files, inputs.rows, rejects)),
+        f"{stage}/typed",
+    )
+    registered = _stage(spark, lambda: ops.register_profiles(profiles, inputs.files, run_time), f"{stage}/profiles")
+    appended = _stage(spark, lambda: ops.append_new_records(records, registered, typed), f"{stage}/appended")
+    counts = _stage(
+        spark,
+        lambda: ops.import_counts(inputs.files, rejects, typed, ops.dedup_batch(typed), appended),
+        f"{stage}/import_counts",
+    )
+    return {"rejects": rejects, "typed": typed, "profiles": registered, "appended": appended, "import_counts": counts}
+
+
 def run_import(
     spark: SparkSession,
     inputs: ImportInputs,
@@ -181,19 +204,8 @@ def run_import(
     token = _input_token(inputs)
     stage = f"{store_dir}/_imports/{token}"
 
-    rejects = _stage(spark, lambda: exports.import_rejects(inputs.files, inputs.rows), f"{stage}/rejects")
-    typed = _stage(
-        spark,
-        lambda: ops.clean_export_values(exports.union_exports(inputs.files, inputs.rows, rejects)),
-        f"{stage}/typed",
-    )
-    registered = _stage(spark, lambda: ops.register_profiles(profiles, inputs.files, run_time), f"{stage}/profiles")
-    appended = _stage(spark, lambda: ops.append_new_records(records, registered, typed), f"{stage}/appended")
-    _stage(
-        spark,
-        lambda: ops.import_counts(inputs.files, rejects, typed, ops.dedup_batch(typed), appended),
-        f"{stage}/import_counts",
-    )
+    staged = stage_import(spark, inputs, records, profiles, stage, run_time)
+    registered, appended = staged["profiles"], staged["appended"]
     # Profiles first, so every appended row has its profile.
     version = f"{profiles_root}/v_{token}"
     if not _exists(spark, f"{version}/_SUCCESS"):

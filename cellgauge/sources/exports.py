@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cellgauge.config import RECORD_VALUE_COLUMNS
 from cellgauge.functions.clean import MISSING_TOKENS, is_missing, strip
-from cellgauge.operators.ranking import rank_within
 
 # Header aliases: lower-cased, stripped name -> canonical column.
 ALIASES = {
@@ -184,43 +183,61 @@ def coalesce_aliases(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+# Lines per bucket of line numbers when ranking arrival; a window partition never
+# holds more than this many lines.
+LINE_BUCKET = 1 << 20
+
+
 def arrival_seq(text: DataFrame) -> DataFrame:
     """Add ``seq``: the 1-based rank of each line within its batch in arrival order
     (batch_pos, file_id, line_no).
 
-    A file's lines are normally numbered 1..n, so a line's rank is the number of
-    lines in earlier files of its batch plus its line_no: one aggregation per file
-    and a window over the batch's files (never over its lines). Files whose
-    numbering has gaps are ranked with the distributed ranker instead.
+    Line numbers are cut into buckets of ``LINE_BUCKET``. One aggregation gives
+    every (file, bucket) its line count and number range, and a window over a
+    batch's (file, bucket) rows (never over its lines) gives the lines before
+    it. Inside a bucket without gaps a line's rank is plain arithmetic; only
+    buckets with gaps are numbered by a window partitioned by (file, bucket),
+    which holds at most ``LINE_BUCKET`` lines. Deterministic, and no step puts a
+    large file or batch into one task.
     """
-    per_file = text.groupBy("batch_id", "batch_pos", "file_id").agg(
+    bucketed = text.withColumn("_b", F.floor(F.col("line_no") / LINE_BUCKET).cast("long"))
+    stats = bucketed.groupBy("batch_id", "batch_pos", "file_id", "_b").agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
     )
-    earlier = Window.partitionBy("batch_id").orderBy("batch_pos", "file_id").rowsBetween(
+    earlier = Window.partitionBy("batch_id").orderBy("batch_pos", "file_id", "_b").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    per_file = per_file.select(
+    offsets = stats.select(
         "file_id",
+        "_b",
+        "_lo",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        ((F.col("_lo") == 1) & (F.col("_hi") == F.col("_n"))).alias("_dense"),
+        (F.col("_hi") - F.col("_lo") + 1 == F.col("_n")).alias("_dense"),
+    )
+    # One row per (file, bucket): AQE broadcasts it while it is small.
+    joined = bucketed.join(offsets, ["file_id", "_b"], "inner")
+    dense = joined.filter(F.col("_dense")).withColumn(
+        "seq", F.col("_before") + F.col("line_no") - F.col("_lo") + 1
     )
-    # One row per file: AQE broadcasts it while it is small.
-    joined = text.join(per_file, "file_id", "inner")
-    dense = joined.filter(F.col("_dense")).withColumn("seq", F.col("_before") + F.col("line_no"))
-    gaps = rank_within(joined.filter(~F.col("_dense")), ["file_id"], ["line_no"], name="_r")
-    gaps = gaps.withColumn("seq", F.col("_before") + F.col("_r")).drop("_r")
-    return dense.unionByName(gaps).drop("_before", "_dense").withColumn("seq", F.col("seq").cast("long"))
+    in_bucket = Window.partitionBy("file_id", "_b").orderBy("line_no")
+    gaps = joined.filter(~F.col("_dense")).withColumn(
+        "seq", F.col("_before") + F.row_number().over(in_bucket)
+    )
+    out = dense.unionByName(gaps)
+    return out.drop("_b", "_lo", "_before", "_dense").withColumn("seq", F.col("seq").cast("long"))
 
 
 def union_exports(files: DataFrame, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
     """All accepted lines, CSV and JSON together, tagged with batch, file and
-    ``seq``: the 1-based arrival rank within the batch (batch_pos, then line_no)."""
+    ``seq``: the 1-based arrival rank within the batch (batch_pos, then line_no).
+
+    The rank is taken on the raw lines; the canonical values are extracted once,
+    afterwards."""
     lines = accepted_lines(files, rows, rejects=rejects)
-    text = lines.select(*_FILE_INFO, "line_no", "fmt", *_canonical_text(lines))
-    ranked = arrival_seq(text)
+    ranked = arrival_seq(lines)
     return ranked.select(
         "batch_id", "batch_pos", "file_id", "line_no", "seq", "file_path", "profile_name", "fmt",
-        *RECORD_VALUE_COLUMNS,
+        *_canonical_text(ranked),
     )
 
 

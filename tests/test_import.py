@@ -134,9 +134,11 @@ def test_second_import_inserts_nothing(spark):
     assert ingest.append_new_records(stored_after, registered, typed).count() == 0
 
 
-def test_arrival_order_with_gaps_in_line_numbers(spark):
+def test_arrival_order_with_gaps_in_line_numbers(spark, monkeypatch):
+    monkeypatch.setattr(exports, "LINE_BUCKET", 4)
     good = ["2026-01-01 08:00:00", "MISSED", "+1", "0", "101", "20", "310", "260", "LTE", "-80"]
     files = manifest(spark, [dict(file_id=7, path="b.csv", batch_pos=1), dict(file_id=3, path="a.csv", batch_pos=0)])
-    rows = lines(spark, [(3, 1, good), (3, 2, good), (7, 2, good), (7, 5, good), (7, 9, good)])
-    got = sorted((r.file_id, r.line_no, r.seq) for r in exports.union_exports(files, rows).collect())
-    assert got == [(3, 1, 1), (3, 2, 2), (7, 2, 3), (7, 5, 4), (7, 9, 5)]
+    items = [(3, 1, good), (3, 2, good), (3, 3, good), (3, 4, good), (3, 5, good),
+             (7, 2, good), (7, 5, good), (7, 9, good), (7, 10, good), (7, 11, good)]
+    got = sorted((r.file_id, r.line_no, r.seq) for r in exports.union_exports(files, lines(spark, items)).collect())
+    assert got == [(3, n, n) for n in range(1, 6)] + [(7, 2, 6), (7, 5, 7), (7, 9, 8), (7, 10, 9), (7, 11, 10)]
