@@ -74,9 +74,9 @@ def rank_within(
     order_names, order_sorts = _split(order)
     sort_keys = [*[F.col(c).asc_nulls_first() for c in by], *order_sorts]
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    ordered = df.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys)
+    # Partition count and sizes are left to the session and AQE (which may merge
+    # small ranges); partitions stay in key order, and the written table fixes them.
+    ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id()
     )
