@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.config import RECORD_VALUE_COLUMNS
 from cellgauge.operators import ingest as ops
 from cellgauge.session import new_run_dir
 from cellgauge.sources import exports

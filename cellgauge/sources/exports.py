@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgauge.config import RECORD_VALUE_COLUMNS
-from cellgauge.functions.clean import MISSING_TOKENS, is_missing, strip
+from cellgauge.functions.clean import is_missing, strip
 
 # Header aliases: lower-cased, stripped name -> canonical column.
 ALIASES = {
@@ -85,8 +85,17 @@ def _is_canon(name: str):
 
 def first_present(fields: Column, positions: Column) -> Column:
     """Leftmost position whose value is present (not NULL, not past the end, not a
-    missing-value token), or NULL."""
-    return F.get(F.filter(positions, lambda p: ~is_missing(F.get(fields, p))), 0)
+    missing-value token), or NULL.
+
+    Most canonical columns are fed by one position; that case is a plain array
+    lookup (code-generated), and the array lambda runs only for aliased columns.
+    """
+    single = F.get(positions, 0)
+    scan = F.get(F.filter(positions, lambda p: ~is_missing(F.get(fields, p))), 0)
+    return (
+        F.when(F.size(positions) == 1, F.when(~is_missing(F.get(fields, single)), single))
+        .when(F.size(positions) > 1, scan)
+    )
 
 
 def line_value(fields: Column, positions: Column) -> Column:
@@ -240,5 +249,3 @@ def union_exports(files: DataFrame, rows: DataFrame, rejects: DataFrame | None =
         *_canonical_text(ranked),
     )
 
-
-_MISSING_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + ")"
