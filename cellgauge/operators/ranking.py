@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellgauge.session import new_run_dir
+from cellgauge.session import new_scratch_dir
 
 _PART = "_rank_part"
 _POS = "_rank_pos"
@@ -80,7 +80,7 @@ def rank_within(
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id()
     )
-    path = f"{new_run_dir(spark, 'rank')}/tagged"
+    path = f"{new_scratch_dir(spark, 'rank')}/tagged"
     tagged.write.parquet(path)
     tagged = spark.read.parquet(path)
 

@@ -43,3 +43,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/cellgauge/{job}/{uuid.uuid4().hex}"
+
+
+# Intermediate folders this process wrote (e.g. the ranker's tagged rows).
+_SCRATCH: list[str] = []
+
+
+def new_scratch_dir(spark: SparkSession, step: str) -> str:
+    """A fresh folder for an intermediate table; ``remove_scratch`` deletes it later."""
+    path = new_run_dir(spark, step)
+    _SCRATCH.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate folders this process created, once the results that
+    read them have been written. Returns how many folders were removed."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    removed = 0
+    while _SCRATCH:
+        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
