@@ -77,3 +77,18 @@ def test_a_file_and_its_copy_import_six_rows(spark):
     assert kept.count() == 6 and {r.dropped for r in kept.collect()} == {1}
     first = typed.filter("file_id = 1 AND line_no = 1").collect()[0]
     assert first.timestamp == dt.datetime(2026, 1, 1, 8, 0) and first.rsrp == -85.0 and first.duration == 120
+
+
+def test_location_file_reads_into_the_upload_layout(spark):
+    import pytest
+
+    from cellgauge.operators.coverage import scan_cell_locations
+    from cellgauge.sources.landing import read_location_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = _write(folder, "cells.csv", "lon,Cell_Key,lat\n-74.0,310-260-20-101,40.5\n1,310-260-20-101, 41.25 \n2,bad key,n/a\n")
+    got = {r.cell_key: (r.line_no, r.lat, r.lon) for r in scan_cell_locations(read_location_csv(spark, path)).collect()}
+    assert got == {"310-260-20-101": (2, 41.25, 1.0), "bad key": (3, None, 2.0)}
+    assert read_location_csv(spark, f"{folder}/none.csv").count() == 0
+    with pytest.raises(ValueError):
+        read_location_csv(spark, _write(folder, "partial.csv", "cell_key,lat\nx,1\n"))
