@@ -104,7 +104,7 @@ def register_profiles(spark: SparkSession, data_dir: str, run_time: str = DEFAUL
     )
 
 
-def _staged_import(spark: SparkSession, data_dir: str, run_time: str) -> dict[str, DataFrame]:
+def _staged_import(spark: SparkSession, data_dir: str, run_time: str, counts: bool) -> dict[str, DataFrame]:
     return stage_import(
         spark,
         ImportInputs.read(spark, data_dir),
@@ -112,17 +112,18 @@ def _staged_import(spark: SparkSession, data_dir: str, run_time: str) -> dict[st
         read_table(spark, data_dir, "profiles"),
         new_run_dir(spark, "import"),
         run_time,
+        counts,
     )
 
 
 def append_new_records(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """The rows an import of the landed exports appends (steps written to a run folder)."""
-    return _staged_import(spark, data_dir, run_time)["appended"].drop("batch_id")
+    return _staged_import(spark, data_dir, run_time, counts=False)["appended"].drop("batch_id")
 
 
 def import_counts(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Per-batch counts of an import of the landed exports (steps written to a run folder)."""
-    return _staged_import(spark, data_dir, run_time)["import_counts"]
+    return _staged_import(spark, data_dir, run_time, counts=True)["import_counts"]
 
 
 def _input_token(inputs: ImportInputs) -> str:
@@ -159,10 +160,12 @@ def stage_import(
     profiles: DataFrame,
     stage: str,
     run_time: str = DEFAULT_RUN_TIME,
+    counts: bool = True,
 ) -> dict[str, DataFrame]:
     """Run the import's steps, writing each result once under ``stage`` and reading
-    it back: rejects, typed batch, registered profiles, new rows, per-batch counts.
-    A step whose finished result exists is not run again."""
+    it back: rejects, typed batch, registered profiles, new rows and (unless
+    ``counts`` is False) per-batch counts. A step whose finished result exists is
+    not run again."""
     rejects = _stage(spark, lambda: exports.import_rejects(inputs.files, inputs.rows), f"{stage}/rejects")
     typed = _stage(
         spark,
@@ -171,12 +174,14 @@ def stage_import(
     )
     registered = _stage(spark, lambda: ops.register_profiles(profiles, inputs.files, run_time), f"{stage}/profiles")
     appended = _stage(spark, lambda: ops.append_new_records(records, registered, typed), f"{stage}/appended")
-    counts = _stage(
-        spark,
-        lambda: ops.import_counts(inputs.files, rejects, typed, ops.dedup_batch(typed), appended),
-        f"{stage}/import_counts",
-    )
-    return {"rejects": rejects, "typed": typed, "profiles": registered, "appended": appended, "import_counts": counts}
+    out = {"rejects": rejects, "typed": typed, "profiles": registered, "appended": appended}
+    if counts:
+        out["import_counts"] = _stage(
+            spark,
+            lambda: ops.import_counts(inputs.files, rejects, typed, ops.dedup_batch(typed), appended),
+            f"{stage}/import_counts",
+        )
+    return out
 
 
 def run_import(
