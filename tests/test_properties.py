@@ -78,3 +78,43 @@ def test_answers_do_not_depend_on_partitioning(spark, small_dir):
     c = sorted(map(tuple, S.top_cells(df.repartition(3)).collect()), key=repr)
     d = sorted(map(tuple, S.top_cells(df).collect()), key=repr)
     assert c == d
+
+
+def brute_histogram(durations, bins=20):
+    lo, hi = min(durations), max(durations)
+    counts = [0] * bins
+    for d in durations:
+        b = bins // 2 if lo == hi else min((d - lo) * bins // (hi - lo), bins - 1)
+        counts[b] += 1
+    return counts
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 3), st.one_of(st.integers(-5, 40), st.integers(10**15, 10**15 + 3))),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_histogram_equals_brute_force(spark, items):
+    df = records(spark, [dict(profile_id=p, duration=d) for p, d in items])
+    got = {}
+    for r in S.duration_histogram(df).collect():
+        got.setdefault(r.profile_id, [0] * 20)[r.bin] = r.calls
+    want = {p: brute_histogram([d for q, d in items if q == p]) for p in {p for p, _ in items}}
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(-3, 200)), max_size=25))
+def test_outliers_equal_brute_force(spark, items):
+    rows = [dict(profile_id=p, duration=d) for p, d in items]
+    got = {(r.profile_id, r.id) for r in A.duration_outliers(records(spark, rows)).collect()}
+    want = set()
+    for p in {p for p, _ in items}:
+        connected = [(i + 1, d) for i, (q, d) in enumerate(items) if q == p and d > 0]
+        if len(connected) >= 2:
+            mean = sum(d for _, d in connected) / len(connected)
+            want |= {(p, i) for i, d in connected if d > 3.0 * mean}
+    assert got == want
