@@ -56,7 +56,7 @@ WITH s AS (
          round_even(avg(rsrp) * 100, 0) / 100 AS average_rsrp, max(rsrp) AS strongest_rsrp, min(rsrp) AS weakest_rsrp,
          first(cell_id ORDER BY rsrp DESC, id) FILTER (WHERE rsrp IS NOT NULL) AS strongest_cell,
          first(cell_id ORDER BY rsrp, id) FILTER (WHERE rsrp IS NOT NULL) AS weakest_cell
-  FROM call_records {grp} HAVING count(*) > 0)
+  FROM call_records WHERE profile_id IN (SELECT id FROM profiles) {grp} HAVING count(*) > 0)
 SELECT {sel}1 AS position, 'total_records' AS metric, total_records AS value_num, NULL::VARCHAR AS value_text FROM s
 UNION ALL SELECT {sel}2, 'analyzed_records', analyzed_records, NULL FROM s
 UNION ALL SELECT {sel}3, 'average_rsrp', average_rsrp, NULL FROM s

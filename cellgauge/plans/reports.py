@@ -46,22 +46,23 @@ def _write(df: DataFrame, path: str, by: tuple[str, ...]) -> None:
 
 
 def write_report_tables(recs: DataFrame, profiles: DataFrame, out: str, by: tuple[str, ...]) -> DataFrame:
-    """Write the report tables for every scope and return the summary metrics."""
-    scoped = records.records_with_names(recs, profiles)
-    # Computed once and reused by the seven writes.
-    scoped = scoped.persist()
-    try:
-        metrics = reports.summary_metrics(scoped, by)
-        _write(scoped, f"{out}/records", by)
-        _write(metrics, f"{out}/summary", by)
-        _write(signal.top_cells(scoped, DEFAULTS.top_cells, by), f"{out}/top_cells", by)
-        _write(signal.signal_trend(scoped, "D", by), f"{out}/signal_trend_daily", by)
-        _write(signal.call_type_distribution(scoped, by), f"{out}/call_types", by)
-        _write(signal.network_type_distribution(scoped, by), f"{out}/network_types", by)
-        _write(signal.duration_histogram(scoped, DEFAULTS.histogram_bins, by), f"{out}/duration_histogram", by)
-    finally:
-        scoped.unpersist()
-    return scoped.sparkSession.read.parquet(f"{out}/summary")
+    """Write the report tables for every scope and return the summary metrics.
+
+    Each table reads only the columns it needs from the records (Parquet column
+    pruning); only the records copy joins the profile names. Nothing is cached:
+    re-reading a few columns is cheaper than holding the whole fact table.
+    """
+    metrics_path = f"{out}/summary"
+    # Reports cover records of known profiles (a semi-join on the profile ids).
+    recs = recs.join(profiles.select(F.col("id").alias("profile_id")), "profile_id", "left_semi")
+    _write(records.records_with_names(recs, profiles), f"{out}/records", by)
+    _write(reports.summary_metrics(recs, by), metrics_path, by)
+    _write(signal.top_cells(recs, DEFAULTS.top_cells, by), f"{out}/top_cells", by)
+    _write(signal.signal_trend(recs, "D", by), f"{out}/signal_trend_daily", by)
+    _write(signal.call_type_distribution(recs, by), f"{out}/call_types", by)
+    _write(signal.network_type_distribution(recs, by), f"{out}/network_types", by)
+    _write(signal.duration_histogram(recs, DEFAULTS.histogram_bins, by), f"{out}/duration_histogram", by)
+    return recs.sparkSession.read.parquet(metrics_path)
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
