@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,25 +49,45 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 # Intermediate folders this process wrote (e.g. the ranker's tagged rows).
 _SCRATCH: list[str] = []
+_SCOPE = threading.local()
 
 
 def new_scratch_dir(spark: SparkSession, step: str) -> str:
-    """A fresh folder for an intermediate table; ``remove_scratch`` deletes it later."""
+    """A fresh folder for an intermediate table; removed by ``remove_scratch`` or at
+    the end of the enclosing ``scratch_scope``."""
     path = new_run_dir(spark, step)
-    _SCRATCH.append(path)
+    scoped = getattr(_SCOPE, "dirs", None)
+    (scoped if scoped is not None else _SCRATCH).append(path)
     return path
 
 
-def remove_scratch(spark: SparkSession) -> int:
-    """Delete the intermediate folders this process created, once the results that
-    read them have been written. Returns how many folders were removed."""
+def _delete(spark: SparkSession, paths: list[str]) -> int:
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     removed = 0
-    while _SCRATCH:
-        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+    while paths:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
         fs = path.getFileSystem(conf)
         if fs.exists(path):
             fs.delete(path, True)
             removed += 1
     return removed
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate folders this process created outside any scope, once
+    the results that read them have been written. Returns how many were removed."""
+    return _delete(spark, _SCRATCH)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Intermediate folders created in this thread inside the block are deleted when
+    it ends; use it around a step that writes its results before returning."""
+    outer = getattr(_SCOPE, "dirs", None)
+    _SCOPE.dirs = []
+    try:
+        yield
+    finally:
+        dirs, _SCOPE.dirs = _SCOPE.dirs, outer
+        _delete(spark, dirs)

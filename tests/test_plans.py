@@ -37,3 +37,18 @@ def test_scratch_tables_are_removed_after_use(spark):
     assert sorted((r.id, r.rank) for r in ranked.collect()) == [(1, 2), (2, 1)]
     assert remove_scratch(spark) >= 1
     assert remove_scratch(spark) == 0
+
+
+def test_scratch_scope_removes_only_its_own_folders(spark):
+    import os
+
+    from cellgauge.session import scratch_scope
+
+    df = spark.createDataFrame([(1, 1, 5), (2, 1, 3)], "id long, g long, v long")
+    outside = rank_within(df, ["g"], ["v", "id"])
+    with scratch_scope(spark):
+        inside = rank_within(df, ["g"], ["v", "id"])
+        assert inside.count() == 2
+    assert outside.count() == 2
+    assert remove_scratch(spark) == 1
+    assert os.path.isdir(spark.sparkContext.getCheckpointDir().replace("file:", ""))
