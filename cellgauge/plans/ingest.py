@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.operators import ingest as ops
-from cellgauge.session import new_run_dir
+from cellgauge.session import new_run_dir, scratch_scope
 from cellgauge.sources import exports
 from cellgauge.sources.tables import RECORDS_SCHEMA, SCHEMAS, read_table
 
@@ -165,7 +165,12 @@ def stage_import(
     """Run the import's steps, writing each result once under ``stage`` and reading
     it back: rejects, typed batch, registered profiles, new rows and (unless
     ``counts`` is False) per-batch counts. A step whose finished result exists is
-    not run again."""
+    not run again. Intermediate tables made on the way are removed at the end."""
+    with scratch_scope(spark):
+        return _stage_steps(spark, inputs, records, profiles, stage, run_time, counts)
+
+
+def _stage_steps(spark, inputs, records, profiles, stage, run_time, counts) -> dict[str, DataFrame]:
     rejects = _stage(spark, lambda: exports.import_rejects(inputs.files, inputs.rows), f"{stage}/rejects")
     typed = _stage(
         spark,

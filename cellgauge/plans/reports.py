@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cellgauge.config import DEFAULTS, OUTLIER_COLUMNS
 from cellgauge.operators import alerts, records, reports, signal, tables
-from cellgauge.session import new_run_dir
+from cellgauge.session import new_run_dir, scratch_scope
 from cellgauge.sources.tables import SCHEMAS, read_table
 
 RECORD_EXPORT_SCHEMA = T.StructType(
@@ -95,13 +95,13 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     and duration-outlier alerts, and returns the alerts."""
     recs = read_table(spark, data_dir, "call_records")
     out = new_run_dir(spark, "alerts")
-    feed = alerts.alert_feed(recs)
-    _write(feed, f"{out}/alerts", ())
-    _write(alerts.weak_signal_drilldown(recs), f"{out}/weak_signal_rows", ("profile_id",))
-    outliers = alerts.duration_outliers(recs, DEFAULTS.outlier_multiplier).select(
-        "profile_id", "rank", "id", *OUTLIER_COLUMNS
-    )
-    _write(outliers, f"{out}/duration_outlier_rows", ("profile_id",))
+    with scratch_scope(spark):
+        _write(alerts.alert_feed(recs), f"{out}/alerts", ())
+        _write(alerts.weak_signal_drilldown(recs), f"{out}/weak_signal_rows", ("profile_id",))
+        outliers = alerts.duration_outliers(recs, DEFAULTS.outlier_multiplier).select(
+            "profile_id", "rank", "id", *OUTLIER_COLUMNS
+        )
+        _write(outliers, f"{out}/duration_outlier_rows", ("profile_id",))
     return spark.read.parquet(f"{out}/alerts")
 
 
