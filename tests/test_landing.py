@@ -92,3 +92,24 @@ def test_location_file_reads_into_the_upload_layout(spark):
     assert read_location_csv(spark, f"{folder}/none.csv").count() == 0
     with pytest.raises(ValueError):
         read_location_csv(spark, _write(folder, "partial.csv", "cell_key,lat\nx,1\n"))
+
+
+def test_quoted_line_breaks_in_multiline_mode(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    long_note = "x" * 20000
+    text = (
+        "timestamp,phone_number,notes\n"
+        '2026-01-01 08:00:00,"+1 (212) 000",\n'
+        f'2026-01-01 09:00:00,+2,"two\nlines, and ""quotes"""\n'
+        "\n"
+        f'2026-01-01 10:00:00,+3,"{long_note}"\n'
+    )
+    path = _write(folder, "notes.csv", text)
+    files, rows = read_export_files(spark, manifest_for(spark, [("dev", [path])]), multiline=True)
+    got = sorted((r.line_no, tuple(r.fields)) for r in rows.collect())
+    assert got == [
+        (1, ("2026-01-01 08:00:00", "+1 (212) 000", "")),
+        (2, ("2026-01-01 09:00:00", "+2", 'two\nlines, and "quotes"')),
+        (3, ("2026-01-01 10:00:00", "+3", long_note)),
+    ]
+    assert files.collect()[0].header == ["timestamp", "phone_number", "notes"]
