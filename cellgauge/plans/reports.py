@@ -97,7 +97,10 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "alerts")
     with scratch_scope(spark):
         _write(alerts.alert_feed(recs), f"{out}/alerts", ())
-        _write(alerts.weak_signal_drilldown(recs), f"{out}/weak_signal_rows", ("profile_id",))
+        feed = spark.read.parquet(f"{out}/alerts")
+        # The signal alerts already carry each profile's cut: no second aggregation.
+        cuts = feed.filter(F.col("kind") == "signal").select("profile_id", "severity", "threshold")
+        _write(alerts.readings_behind(recs, cuts), f"{out}/weak_signal_rows", ("profile_id",))
         outliers = alerts.duration_outliers(recs, DEFAULTS.outlier_multiplier).select(
             "profile_id", "rank", "id", *OUTLIER_COLUMNS
         )
