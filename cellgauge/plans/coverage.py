@@ -12,13 +12,20 @@ from cellgauge.sources.tables import SCHEMAS, read_table
 DEFAULT_RUN_TIME = "2026-01-02 00:00:00"
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    records = read_table(spark, data_dir, "call_records")
-    wanted = ops.wanted_cells(records)
+def _resolve(spark: SparkSession, data_dir: str, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Saved locations and the resolution of every cell key in ``cells`` (the
+    per-profile cell table, so the records are aggregated once)."""
+    wanted = cells.select("cell_key").distinct()
     found = ops.tower_lookup(wanted, read_table(spark, data_dir, "towers"))
     uploaded = ops.scan_cell_locations(read_table(spark, data_dir, "location_uploads"))
     saved = read_table(spark, data_dir, "cell_locations")
-    return records, saved, ops.resolve_cell_locations(wanted, saved, uploaded, found)
+    return saved, ops.resolve_cell_locations(wanted, saved, uploaded, found)
+
+
+def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    cells = cell_signal_table(read_table(spark, data_dir, "call_records"))
+    saved, resolved = _resolve(spark, data_dir, cells)
+    return cells, saved, resolved
 
 
 def scan_cell_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,26 +50,25 @@ def upsert_cell_locations(spark: SparkSession, data_dir: str, run_time: str = DE
 
 
 def coverage_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    records, _, resolved = _resolved(spark, data_dir)
-    return ops.coverage_points(cell_signal_table(records), resolved)
+    cells, _, resolved = _resolved(spark, data_dir)
+    return ops.coverage_points(cells, resolved)
 
 
 def coverage_center(spark: SparkSession, data_dir: str) -> DataFrame:
-    records, _, resolved = _resolved(spark, data_dir)
-    return ops.coverage_center(ops.coverage_points(cell_signal_table(records), resolved))
+    cells, _, resolved = _resolved(spark, data_dir)
+    return ops.coverage_center(ops.coverage_points(cells, resolved))
 
 
 def coverage_report(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """The coverage job: saves newly resolved coordinates (as a new saved-locations
     table), writes the map points, and returns per-profile cell counts and centres."""
-    records, saved, resolved = _resolved(spark, data_dir)
     run = new_run_dir(spark, "coverage")
+    cell_signal_table(read_table(spark, data_dir, "call_records")).write.parquet(f"{run}/cells")
+    cells = spark.read.parquet(f"{run}/cells")
+    saved, resolved = _resolve(spark, data_dir, cells)
     resolved.write.parquet(f"{run}/resolved")
     resolved = spark.read.parquet(f"{run}/resolved")
     ops.upsert_cell_locations(saved, resolved, run_time).write.parquet(f"{run}/cell_locations")
-    cells = cell_signal_table(records)
-    cells.write.parquet(f"{run}/cells")
-    cells = spark.read.parquet(f"{run}/cells")
     points = ops.coverage_points(cells, resolved)
     points.sortWithinPartitions("profile_id").write.parquet(f"{run}/coverage_points")
     points = spark.read.parquet(f"{run}/coverage_points")
