@@ -142,7 +142,8 @@ def call_type_distribution(records: DataFrame, by: Sequence[str] = BY_PROFILE) -
     label = F.coalesce(F.col("call_type"), F.lit("UNKNOWN")).alias("call_type")
     scoped, keys = _scoped(records, by)
     counts = scoped.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("records"))
-    totals = scoped.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
+    # Totals come from the (small) label counts, not from a second pass over the records.
+    totals = counts.groupBy(*keys).agg(F.sum("records").alias("_total"))
     joined = counts.join(totals, on=keys, how="inner")
     out = joined.select(
         *by,
