@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.config import DEFAULTS, Thresholds
 from cellgauge.functions.signal import quality, round2
-from cellgauge.operators.alerts import _outlier_rows, missed_call_bursts
+from cellgauge.operators.alerts import _outlier_rows, baseline_columns, missed_call_bursts
 from cellgauge.operators.signal import top_cells
 
 
@@ -27,9 +27,10 @@ def profile_overview(profiles: DataFrame, records: DataFrame, t: Thresholds = DE
         F.count_if(F.col("rsrp") <= F.lit(t.very_poor_signal)).alias("_vp"),
         F.count_if(F.col("rsrp") <= F.lit(t.poor_signal)).alias("_p"),
         F.count_if(F.coalesce(F.col("duration"), F.lit(0)) >= F.lit(t.long_call)).alias("long_calls"),
+        *baseline_columns(),
     )
     best = top_cells(records, n=1).select("profile_id", F.col("cell_id").alias("top_cell"))
-    outliers = _outlier_rows(records, t.outlier_multiplier, ["profile_id"]).groupBy("profile_id").agg(
+    outliers = _outlier_rows(records, t.outlier_multiplier, ["profile_id"], base).groupBy("profile_id").agg(
         F.count(F.lit(1)).alias("outliers")
     )
     bursts = missed_call_bursts(records, t.missed_count, t.missed_window_hours).groupBy("profile_id").agg(
