@@ -142,3 +142,22 @@ def test_arrival_order_with_gaps_in_line_numbers(spark, monkeypatch):
              (7, 2, good), (7, 5, good), (7, 9, good), (7, 10, good), (7, 11, good)]
     got = sorted((r.file_id, r.line_no, r.seq) for r in exports.union_exports(files, lines(spark, items)).collect())
     assert got == [(3, n, n) for n in range(1, 6)] + [(7, 2, 6), (7, 5, 7), (7, 9, 8), (7, 10, 9), (7, 11, 10)]
+
+
+def test_profile_names_match_exactly(spark):
+    files = manifest(
+        spark,
+        [
+            dict(file_id=1, path="a.csv", batch_id=3, profile_name="moto g "),
+            dict(file_id=2, path="b.csv", batch_id=1, profile_name="Moto G"),
+            dict(file_id=3, path="c.csv", batch_id=2, profile_name="Xperia 家庭"),
+            dict(file_id=4, path="d.csv", batch_id=4, profile_name="Moto G"),
+        ],
+    )
+    profiles = spark.createDataFrame([(7, "Moto G", dt.datetime(2025, 1, 1))], SCHEMAS["profiles"])
+    got = {(r.name, r.id, r.is_new) for r in ingest.register_profiles(profiles, files, "2026-01-02 00:00:00").collect()}
+    assert got == {("Moto G", 7, False), ("Xperia 家庭", 8, True), ("moto g ", 9, True)}
+    again = ingest.register_profiles(
+        ingest.register_profiles(profiles, files, "2026-01-02 00:00:00").drop("is_new"), files, "2026-01-03 00:00:00"
+    )
+    assert again.filter("is_new").count() == 0
