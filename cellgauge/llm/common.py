@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.session import new_scratch_dir
@@ -24,3 +25,8 @@ def lower_words(text: bytes | None) -> list[bytes]:
     """White-space separated words of UTF-8 text with A-Z lower-cased. bytes.split
     cuts at exactly the six ASCII white-space characters."""
     return text.lower().split() if text else []
+
+
+def plain(batch: pd.DataFrame) -> pd.DataFrame:
+    """The batch with its string columns as plain objects, which Arrow takes back whole."""
+    return batch.astype({c: object for c in batch if pd.api.types.is_string_dtype(batch[c].dtype)})

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import read
+from cellgauge.llm.common import plain, read
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _TABLE = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -84,7 +84,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                                 hit.update(range(start, start + size))
                                 got.update(of)
                     counts.append(n), hits.append(sorted(hit)), found.append(sorted(got))
-                yield batch.assign(n_words=counts, hits=hits, items=found)
+                yield plain(batch).assign(n_words=counts, hits=hits, items=found)
 
         marked = marked.mapInPandas(mark, kind)
     return marked

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import read, staged
+from cellgauge.llm.common import plain, read, staged
 
 _WINDOW = 8
 _SYMBOLS = b"#*$%&|<>"
@@ -59,7 +59,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
                 for (i, j), v in zip(pairs, s):
                     m[i, j] = m[j, i] = v
                 inverse.append(np.linalg.inv(m + np.eye(len(_AXES)) * _FLOOR**2).ravel())
-            yield b.assign(inverse=inverse)
+            yield plain(b).assign(inverse=inverse)
 
     return sums.mapInPandas(invert, "lang string, source string, centre array<double>, inverse array<double>")
 
@@ -81,7 +81,7 @@ def quality_rules(docs: DataFrame, steps: int = 3, share: float = 0.75, cutoff:
     def count(batches):
         for b in batches:
             got = pd.DataFrame([text_counts(t) for t in b.pop("text")], columns=_COUNTS)
-            yield pd.concat([b.reset_index(drop=True), got], axis=1)
+            yield pd.concat([plain(b).reset_index(drop=True), got], axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")), F.col("text").cast("binary").alias("text"))

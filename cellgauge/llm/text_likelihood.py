@@ -115,7 +115,7 @@ def text_likelihood(docs: DataFrame, learn: F.Column, model_path: str, frequent:
         for b in batches:
             for word, n in zip(b["word"], b["n"]):
                 first.value.expected(word, n, used)
-        yield pd.DataFrame({"piece": list(used), "n": list(used.values())}).astype({"n": float})
+        yield pd.DataFrame({"piece": pd.Series(list(used), dtype=object), "n": pd.Series(list(used.values()), dtype=float)})
 
     used = {r["piece"]: r["n"] for r in counts.filter("n > 0").mapInPandas(spell, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect() if r["piece"] in first.value.pieces}
     ends = rows.filter("learn").count()

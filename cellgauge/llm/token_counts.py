@@ -32,7 +32,7 @@ def frequent_units(docs: DataFrame, size: int = 20_000, per_task: int = 4_000) -
                 if len(seen) > 300_000:
                     seen = Counter(dict(seen.most_common(50_000)))
         top = [(k, n) for k, n in seen.most_common(per_task) if type(k) is str]
-        yield pd.DataFrame(top, columns=["unit", "n"])
+        yield pd.DataFrame({"unit": pd.Series([k for k, _ in top], dtype=object), "n": [n for _, n in top]})
 
     counts = docs.filter("text is not null").select("text").mapInPandas(heavy, "unit string, n long")
     rows = counts.groupBy("unit").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "unit").limit(size).collect()
