@@ -80,8 +80,9 @@ FROM call_records WHERE call_type IN ('INCOMING', 'OUTGOING', 'MISSED')"""
 
 
 def search_number(records: DataFrame, term: str, by: Sequence[str] = BY_PROFILE) -> DataFrame:
-    """Records whose number contains ``term`` literally (case-sensitive), newest first."""
-    return _ranked_view(records.filter(F.col("phone_number").contains(F.lit(term))), by)
+    """Records whose number contains ``term`` literally (case-sensitive), newest first.
+    An empty term matches every record."""
+    return _ranked_view(records.filter(F.coalesce("phone_number", F.lit("")).contains(F.lit(term))), by)
 
 
 SEARCH_NUMBER_SQL = f"""

@@ -314,9 +314,10 @@ def duration_histogram(
     Bin of d is min(floor((d - lo) * bins / (hi - lo)), bins - 1) in exact decimal
     arithmetic; bins are half-open except the last. When lo = hi the range is
     lo - 0.5 to lo + 0.5 and every call falls in the middle bin. Every scope gets
-    all bins, empty ones included.
+    all bins, empty ones included. Calls without a duration are left out.
     """
     out_by = list(by)
+    records = records.filter(F.col("duration").isNotNull())
     records, by = _scoped(records, by)
     ranges = records.groupBy(*by).agg(
         F.min("duration").alias("_lo"), F.max("duration").alias("_hi"), F.count(F.lit(1)).alias("_n")

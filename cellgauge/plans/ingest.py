@@ -127,15 +127,15 @@ def import_counts(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RU
 
 
 def _input_token(inputs: ImportInputs) -> str:
-    """An order-independent digest of the manifest and the lines: the same input
-    gives the same token, so a restarted import finds its own stage."""
+    """An order-independent digest of every column of the manifest and the lines: the
+    same input gives the same token, so a restarted import finds its own stage."""
     f = inputs.files.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("file_id", "batch_id", "file_path").cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*inputs.files.columns).cast("decimal(38,0)")).alias("h"),
     ).first()
     r = inputs.rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("file_id", "line_no").cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*inputs.rows.columns).cast("decimal(38,0)")).alias("h"),
     ).first()
     parts = [f["n"], f["h"] or 0, r["n"], r["h"] or 0]
     return "_".join(str(p) for p in parts).replace("-", "m")
@@ -210,7 +210,11 @@ def run_import(
     profiles_root = f"{store_dir}/profiles"
     records = spark.read.schema(RECORDS_SCHEMA).parquet(records_path)
     profiles = _current_profiles(spark, profiles_root)
-    token = _input_token(inputs)
+    # A stage fits only the store it was computed for: once rows or profiles were added,
+    # by this run or another, the import is staged anew and compares fingerprints again.
+    stored = records.agg(F.count(F.lit(1)), F.max("id")).first()
+    known = profiles.agg(F.count(F.lit(1)), F.max("id")).first()
+    token = "_".join([_input_token(inputs), *(str(v or 0) for v in (*stored, *known))])
     stage = f"{store_dir}/_imports/{token}"
 
     staged = stage_import(spark, inputs, records, profiles, stage, run_time)
@@ -219,11 +223,10 @@ def run_import(
     version = f"{profiles_root}/v_{token}"
     if not _exists(spark, f"{version}/_SUCCESS"):
         registered.select("id", "name", "created_at").write.mode("overwrite").parquet(version)
-    missing = appended.join(records.select("id"), "id", "left_anti")
-    # No shuffle for the write: each task writes one file per profile it holds, so a
-    # large profile is written by many tasks in parallel.
+    # Rebalancing gathers small profiles into few files and splits a large one over tasks.
     (
-        missing.select(*RECORD_COLUMNS)
+        appended.select(*RECORD_COLUMNS)
+        .hint("rebalance", "profile_id")
         .sortWithinPartitions("profile_id")
         .write.mode("append")
         .partitionBy("profile_id")

@@ -49,10 +49,12 @@ def write_report_tables(recs: DataFrame, profiles: DataFrame, out: str, by: tupl
     """Write the report tables for every scope and return the summary metrics.
 
     Each table reads only the columns it needs from the records (Parquet column
-    pruning); only the records copy joins the profile names. Nothing is cached:
+    pruning); without records nothing is written. Only the records copy joins the profile names. Nothing is cached:
     re-reading a few columns is cheaper than holding the whole fact table.
     """
     metrics_path = f"{out}/summary"
+    if recs.isEmpty():
+        return reports.summary_metrics(recs, by).limit(0)
     # Reports cover records of known profiles (a semi-join on the profile ids).
     recs = recs.join(profiles.select(F.col("id").alias("profile_id")), "profile_id", "left_semi")
     _write(records.records_with_names(recs, profiles), f"{out}/records", by)
@@ -83,8 +85,10 @@ def report_tables_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every record with its profile name as a CSV folder with a header and
-    return the files read back with fixed types."""
+    return the files read back with fixed types. Without records no file is written."""
     rows = records.records_with_names(read_table(spark, data_dir, "call_records"), read_table(spark, data_dir, "profiles"))
+    if rows.isEmpty():
+        return spark.createDataFrame([], RECORD_EXPORT_SCHEMA)
     out = f"{new_run_dir(spark, 'export')}/records_csv"
     rows.write.options(**CSV_WRITE_OPTIONS).csv(out)
     return spark.read.schema(RECORD_EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(out)
@@ -127,5 +131,5 @@ def delete_profiles(spark: SparkSession, data_dir: str, names: tuple[str, ...] =
     )
     report.write.parquet(f"{out}/report")
     kept_profiles.write.parquet(f"{out}/profiles")
-    kept_records.sortWithinPartitions("profile_id").write.partitionBy("profile_id").parquet(f"{out}/call_records")
+    kept_records.hint("rebalance", "profile_id").sortWithinPartitions("profile_id").write.partitionBy("profile_id").parquet(f"{out}/call_records")
     return spark.read.parquet(f"{out}/report").select("name", "existed", F.col("records_removed").cast("long"))

@@ -24,19 +24,21 @@ def records(spark, rows: list[dict]):
 
 
 def sample(spark, profile_id: int = 1, first_id: int = 1):
-    """Six calls of one device over two days (made up for the tests)."""
+    """Eight calls of one device over two days (made up for the tests)."""
     base = [
-        ("2026-01-01 08:00:00", "OUTGOING", "+10000000001", 120, "101", "20", "LTE", -85.0),
-        ("2026-01-01 09:00:00", "INCOMING", "+10000000002", 45, "102", "20", "LTE", -95.0),
-        ("2026-01-01 10:00:00", "MISSED", "+10000000003", 0, "101", "20", "LTE", -130.0),
-        ("2026-01-02 08:00:00", "MISSED", "+10000000003", 0, "101", "20", "LTE", -128.0),
-        ("2026-01-02 08:30:00", "MISSED", "+10000000003", 0, "101", "20", "LTE", -129.0),
-        ("2026-01-02 09:00:00", "OUTGOING", "+10000000004", 2200, "103", "21", "3G", -80.0),
+        ("2025-03-04 07:15:10", "INCOMING", "0301 555 21", 95, "7701", "9", "NR", -70.0),
+        ("2025-03-04 12:40:00", "MISSED", "0301 555 77", 0, "7702", "9", "NR", -122.0),
+        ("2025-03-04 13:05:30", "MISSED", "0301 555 77", 0, "7702", "9", "NR", -124.0),
+        ("2025-03-04 18:20:00", "MISSED", "0301 555 77", 0, "7702", "9", "WCDMA", -126.0),
+        ("2025-03-05 06:00:00", "OUTGOING", "0301 555 30", 950, "7703", "12", "WCDMA", -89.0),
+        ("2025-03-05 06:30:00", "OUTGOING", "0301 555 30", 1900, "7703", "12", "WCDMA", -100.0),
+        ("2025-03-05 21:45:00", "VOICEMAIL", "0301 555 21", 475, "7701", "9", "NR", -77.0),
+        ("2025-03-05 22:10:00", "INCOMING", "0301 555 21", 190, "7701", "9", "NR", -84.0),
     ]
     rows = [
         dict(
             id=first_id + i, profile_id=profile_id, timestamp=t, call_type=c, phone_number=p, duration=d,
-            cell_id=cell, lac=lac, mcc="310", mnc="260", radio_type=radio, rsrp=rsrp,
+            cell_id=cell, lac=lac, mcc="262", mnc="02", radio_type=radio, rsrp=rsrp,
         )
         for i, (t, c, p, d, cell, lac, radio, rsrp) in enumerate(base)
     ]

@@ -12,12 +12,10 @@ from cellgauge.sources.landing import read_export_files, manifest_for
 
 HEADER = "timestamp,call_type,phone_number,duration,cell_id,lac,mcc,mnc,radio_type,signal_strength"
 ROWS = [
-    ["2026-01-01 08:00:00", "OUTGOING", "+10000000001", "120", "101", "20", "310", "260", "LTE", "-85"],
-    ["2026-01-01 09:00:00", "INCOMING", "+10000000002", "45", "102", "20", "310", "260", "LTE", "-95"],
-    ["2026-01-01 10:00:00", "MISSED", "+10000000003", "0", "101", "20", "310", "260", "LTE", "-130"],
-    ["2026-01-02 08:00:00", "MISSED", "+10000000003", "0", "101", "20", "310", "260", "LTE", "-128"],
-    ["2026-01-02 08:30:00", "MISSED", "+10000000003", "0", "101", "20", "310", "260", "LTE", "-129"],
-    ["2026-01-02 09:00:00", "OUTGOING", "+10000000004", "2200", "103", "21", "310", "026", "3G", "-80"],
+    ["2025-03-04 07:15:10", "INCOMING", "0301 555 21", "95", "7701", "9", "262", "02", "NR", "-70"],
+    ["2025-03-04 12:40:00", "MISSED", "0301 555 77", "0", "7702", "9", "262", "2", "NR", "-122"],
+    ["2025-03-05 06:30:00", "OUTGOING", "0301 555 30", "1900", "7703", "12", "262", "02", "WCDMA", "-100"],
+    ["2025-03-05 21:45:00", "VOICEMAIL", "0301 555 21", "475", "7701", "9", "262", "02", "NR", "-77"],
 ]
 KEYS = HEADER.split(",")
 
@@ -68,15 +66,15 @@ def test_files_read_and_rejected_like_the_manifest_tables(spark):
         assert got == [(i + 1, r[2], r[3], r[7]) for i, r in enumerate(ROWS)]
 
 
-def test_a_file_and_its_copy_import_six_rows(spark):
+def test_a_file_and_its_copy_import_once(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     p = _files(folder)
     files, rows = read_export_files(spark, manifest_for(spark, [("dev", [p["csv"], p["copy"]])]))
     typed = ingest.clean_export_values(exports.union_exports(files, rows))
     kept = ingest.dedup_batch(typed)
-    assert kept.count() == 6 and {r.dropped for r in kept.collect()} == {1}
+    assert kept.count() == len(ROWS) and {r.dropped for r in kept.collect()} == {1}
     first = typed.filter("file_id = 1 AND line_no = 1").collect()[0]
-    assert first.timestamp == dt.datetime(2026, 1, 1, 8, 0) and first.rsrp == -85.0 and first.duration == 120
+    assert first.timestamp == dt.datetime(2025, 3, 4, 7, 15, 10) and first.rsrp == -70.0 and first.duration == 95
 
 
 def test_location_file_reads_into_the_upload_layout(spark):
@@ -113,3 +111,13 @@ def test_quoted_line_breaks_in_multiline_mode(spark):
         (3, ("2026-01-01 10:00:00", "+3", long_note)),
     ]
     assert files.collect()[0].header == ["timestamp", "phone_number", "notes"]
+
+
+def test_spaces_in_names_and_optional_json_keys(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = _write(folder, "Call Log 100%+.csv", "timestamp,phone_number\n2025-03-04 07:15:10,0301\n")
+    calls = _write(folder, "calls.json", json.dumps([{"timestamp": "2025-03-04 07:15:10"}, {"timestamp": "2025-03-04 08:00:00", "phone_number": "0302"}]))
+    files, rows = read_export_files(spark, manifest_for(spark, [("dev", [log, calls])]))
+    assert exports.import_rejects(files, rows).count() == 0
+    got = {(r.file_path, r.line_no): r.phone_number for r in exports.union_exports(files, rows).collect()}
+    assert got == {(log, 1): "0301", (calls, 1): None, (calls, 2): "0302"}
