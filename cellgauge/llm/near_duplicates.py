@@ -55,7 +55,7 @@ class Shingler:
         words = lower_words(text)
         if len(self.cache) > 400_000:
             self.cache.clear()
-        for w in set(words) - self.cache.keys():
+        for w in set(words).difference(self.cache):
             self.cache[w] = xxhash.xxh64_intdigest(w)
         h = np.fromiter(map(self.cache.__getitem__, words), dtype=np.uint64, count=len(words))
         size = min(self.words, len(h))

@@ -46,7 +46,7 @@ class QualityModel:
         rows = []
         for t in texts:
             c = tokens(t)
-            for w in c.keys() - known.keys():
+            for w in set(c).difference(known):
                 known[w] = features(w)
             n = max(1, sum(c.values()))
             ids = np.array([f for w in c for f in known[w]], dtype=np.int32)
@@ -94,7 +94,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 found = tokens(text)
                 if len(cache) > 400_000:
                     cache.clear()
-                for w in found.keys() - cache.keys():
+                for w in set(found).difference(cache):
                     cache[w] = float(weights[features(w)].mean())
                 total = sum(map(float.__mul__, map(cache.__getitem__, found), map(float, found.values())))
                 out.append(1 / (1 + np.exp(-np.clip(bias + total / max(1, found.total()), -50, 50))))
@@ -104,7 +104,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(score, f"doc_id {kind}, score double")
 
 
-def document_quality(spark: SparkSession, data_dir: str, sample: int = 4000) -> DataFrame:
+def document_quality(spark: SparkSession, data_dir: str, sample: int = 2000) -> DataFrame:
     """Quality scores of all documents, learnt from four fifths of the labels, of which at
     most ``sample`` rows are used."""
     docs, fold = read(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5

@@ -45,10 +45,10 @@ class UnitCache:
 
     def load(self, lists: Iterable[list]) -> Callable:
         """Encode what ``lists`` of keys hold beyond the cache; returns the lookup."""
-        wanted = set().union(*lists) - self.values.keys()
+        wanted = set().union(*lists).difference(self.values)
         if len(self.values) + len(wanted) > self._limit:
             self.values = dict(self._first)
-            wanted = set().union(*lists) - self.values.keys()
+            wanted = set().union(*lists).difference(self.values)
         keys = list(wanted)
         encoded = self._tokenizer.encode_batch([unit_text(k) for k in keys], add_special_tokens=False)
         found = {k: self._value(e.ids) for k, e in zip(keys, encoded)}

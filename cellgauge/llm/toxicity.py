@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.common import read
 from cellgauge.llm.decontamination import item_words
-from cellgauge.llm.quality_classifier import training_rows
 
 
 def word_features(word: bytes) -> set[str]:
@@ -93,8 +92,8 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
                 words = set(item_words(text))
                 if len(cache) > 400_000:
                     cache.clear()
-                for w in words - cache.keys():
-                    cache[w] = word_features(w) & model.weights.keys()
+                for w in words.difference(cache):
+                    cache[w] = {x for x in word_features(w) if x in model.weights}
                 held = set().union(*filter(None, map(cache.__getitem__, words)))
                 out.append(model.severity(sum(model.weights[x] for x in held)))
             yield pd.DataFrame({"doc_id": b["doc_id"], "severity": out})
@@ -104,10 +103,33 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
     return scored.withColumn("toxic", F.col("severity") >= limit)
 
 
-def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> SeverityModel:
-    """A model from at most ``sample`` labelled documents."""
-    texts, toxic = training_rows(docs, labels, "toxic", sample)
-    found = [text_features(t) for t in texts]
+def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 8000, most: int = 8192) -> SeverityModel:
+    """A model from about ``sample`` labelled documents, chosen by a hash of the id. Tasks
+    extract the features; the driver gets the ``most`` telling ones and who has them."""
+    marked = labels.filter("toxic is not null").select("doc_id", "toxic")
+    part = min(1.0, sample / max(1, marked.count()))
+    marked = marked.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(marked, "doc_id").select("text", "toxic")
+
+    def count(batches):
+        seen = (Counter(), Counter())
+        for b in batches:
+            for text, toxic in zip(b["text"], b["toxic"]):
+                seen[int(toxic > 0)].update(text_features(text))
+        names = pd.Series(list(seen[0] | seen[1]), dtype=object)
+        yield pd.DataFrame({"feature": names, "good": [seen[0][x] for x in names], "bad": [seen[1][x] for x in names]})
+
+    counts = rows.mapInPandas(count, "feature string, good long, bad long").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    telling = counts.filter("bad > 2").orderBy(F.desc(F.expr("bad / sqrt(bad + good) - good / sqrt(bad + good)")), "feature").limit(most)
+    names = docs.sparkSession.sparkContext.broadcast({r["feature"] for r in telling.collect()})
+
+    def hold(batches):
+        for b in batches:
+            held = [sorted(text_features(t) & names.value) for t in b["text"]]
+            yield pd.DataFrame({"toxic": b["toxic"], "held": held})
+
+    got = rows.mapInPandas(hold, "toxic int, held array<string>").collect()
+    found, toxic = [set(r["held"]) for r in got], [r["toxic"] for r in got]
     return SeverityModel().fit(found, graded(found, toxic))
 
 
