@@ -3,8 +3,9 @@
 Texts with the same set of word shingles form a class, which its smallest id stands for.
 Sketches place a set's elements into hashed bins, round after round, until every bin holds
 its first and smallest value; bands of equal bins propose candidates. In each bucket members
-are first checked against one pivot, so a large group of copies is joined by a star and not
-by all its pairs; only members that are still apart are then compared with one another.
+are first checked against a few pivots, which join a large group of copies without comparing
+all its pairs; later turns take ever more pivots, and only for members still in different
+groups, until every bucket has been compared in full.
 """
 
 from __future__ import annotations
@@ -14,12 +15,18 @@ import hashlib
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.llm.common import lower_words, read, staged
 
 BINS, ROWS = 128, 4
+#: Members of a bucket that all others are compared with in the first turn, and how many
+#: times more there are in each later turn.
+PIVOTS, GROWTH = 16, 128
+#: Bits of a sketch value that hold its bin and its hash; those between hold its round.
+_BIN, _REST = np.uint64((BINS - 1) << 57), np.uint64((1 << 50) - 1)
+_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 
 
 def _mix(v: np.ndarray) -> np.ndarray:
@@ -30,21 +37,31 @@ def _mix(v: np.ndarray) -> np.ndarray:
 
 def sketch(elements: np.ndarray) -> np.ndarray:
     """One value for each bin: the smallest of the first round that reaches the bin. After
-    BINS rounds each further round fills one given bin, so none stays empty."""
+    BINS rounds each further round fills one given bin, so none stays empty. A value's
+    upper bits are its bin, then its round, so one sort finds every bin's value."""
     out, empty, at = np.zeros(BINS, dtype=np.uint64), np.ones(BINS, dtype=bool), 0
     while empty.any() and at < BINS:
-        rounds = np.arange(at, min(BINS, at + 1 + 600 // len(elements)), dtype=np.uint64)
-        values = np.sort(_mix(elements[None, :] + (rounds[:, None] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)), axis=1).ravel()
-        bins, first = np.unique(values >> np.uint64(57), return_index=True)
-        bins = bins.astype(np.int64)
-        new = empty[bins]
-        out[bins[new]], empty[bins[new]] = values[first[new]], False
+        rounds = np.arange(at, min(BINS, at + 1 + 1000 // len(elements)), dtype=np.uint64)[:, None]
+        values = _mix(elements[None, :] + (rounds + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+        values = np.sort((values & _BIN | rounds << np.uint64(50) | values & _REST).ravel())
+        first = np.searchsorted(values, _STARTS)
+        found = values[np.minimum(first, len(values) - 1)]
+        new = empty & (found & _BIN == _STARTS)
+        out[new], empty[new] = found[new], False
         at += len(rounds)
     for b in np.flatnonzero(empty):
         out[b] = _mix(elements + np.array([BINS + b + 1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).min()
     return out
 
 
+def bands(values: np.ndarray) -> np.ndarray:
+    """One hash for each band of ROWS neighbouring bins."""
+    total = np.arange(BINS // ROWS, dtype=np.uint64)
+    for column in values.reshape(-1, ROWS).T:
+        total = _mix(total * np.uint64(31) + column)
+    return total.view(np.int64)
+
+
 class Shingler:
     """Distinct hashes of the word shingles of a text, with a bounded cache of word hashes."""
 
@@ -67,11 +84,18 @@ class Shingler:
         return np.unique(total)
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node that has none."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("v"), F.lit(1).alias("out")), F.struct(F.col("b").alias("v"), F.lit(0).alias("out")))).alias("e")).select("e.*")
+    return ends.groupBy("v").agg(F.sum("out").alias("out"), F.min("out").alias("least")).filter("out > 1 or out > 0 and least = 0").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of ``edges`` (a, b); the component is its smallest
-    node. Large-star and small-star steps alternate until nothing changes."""
-    edges, before = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "edges"), None
-    while True:
+    node, which has no row itself. Large-star and small-star steps alternate until every
+    component is a star."""
+    edges = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "edges")
+    while not _is_settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(low.filter("m < a").select("a", F.col("m").alias("b"))).filter("a != b").distinct()
@@ -79,10 +103,7 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").unionByName(least.select("a", F.col("m").alias("b"))).distinct()
         edges = staged(small, "edges")
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -91,14 +112,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
-def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` after joining the components that ``links`` connect."""
-    own = members.select(F.col("doc").alias("a"), F.col("component").alias("ca")).distinct()
-    between = links.join(own, "a").join(own.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
-    merged = components(between).toDF("component", "joined")
-    return staged(members.join(merged, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined"), "members")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (smallest id reachable over links of at
     least ``percent`` similarity) and kept (it is that id itself).
@@ -114,15 +127,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             out = []
             for doc, t in zip(batch["doc_id"], batch["text"]):
                 s = shingles(t)
-                bands = sketch(s).reshape(-1, ROWS) if len(s) else []
-                out.append((doc, len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None, [xxhash.xxh64_intdigest(b.tobytes(), i) - (1 << 63) for i, b in enumerate(bands)]))
+                out.append((doc, len(s), *((hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bands(sketch(s))) if len(s) else (None, []))))
             yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "bands"])
 
     told = staged(text.mapInPandas(describe, "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     classes = staged(told.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc")), "classes")
-    bands = told.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = staged(bands.join(shared, "band").withColumn("component", F.col("doc")), "members")
+    placed = told.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("bands").alias("band"))
+    shared = placed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    members = staged(placed.join(shared, "band").withColumn("turn", F.xxhash64("doc")), "members")
+    largest = members.agg(F.max("size")).first()[0] or 0
 
     def shingle(batches):
         shingles = Shingler(words)
@@ -131,22 +144,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     near = text.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = staged(near.mapInPandas(shingle, "doc long, shingles array<long>"), "shingles")
-    similar = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
-    turn = 0
-    while True:
-        pivot = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc", F.lit(turn)), F.struct("doc", "component", "n_shingles"))).alias("p")).select("band", F.col("p.col2.doc").alias("b"), F.col("p.col2.component").alias("cb"), F.col("p.col2.n_shingles").alias("m"))
-        apart = members.withColumnRenamed("n_shingles", "n").join(pivot, "band").filter((F.col("component") != F.col("cb")) & similar)
-        links = staged(_verified(apart.select(F.col("doc").alias("a"), "b").distinct(), sets, percent), "links")
-        if links.isEmpty():
-            break
-        members, turn = _relabel(members, links), turn + 1
-    other = members.select("band", F.col("doc").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("m"))
-    rest = members.select("band", F.col("doc").alias("a"), "component", F.col("n_shingles").alias("n")).join(other, "band").filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("cb")) & similar)
-    links = staged(_verified(rest.select("a", "b").distinct(), sets, percent), "links")
-    if not links.isEmpty():
-        members = _relabel(members, links)
-    final = classes.join(members.select("doc", "component").distinct(), "doc", "left")
-    final = final.select("digest", F.coalesce("component", "doc").alias("component_id"))
+    order = Window.partitionBy("band").orderBy("turn", "doc")
+    found, done, pivots = None, 0, PIVOTS
+    while done < largest:
+        now = members if found is None else members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+        now = now.select("band", "turn", "doc", F.col("n_shingles").alias("n"), (F.col("doc") if found is None else F.coalesce("component", "doc")).alias("c"))
+        first = now.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= pivots).filter(F.col("nth") > done)
+        first = first.select("band", *(F.col(x).alias(f"{x}_b") for x in ("turn", "doc", "n", "c")))
+        later = F.struct("turn", "doc") > F.struct("turn_b", "doc_b")
+        similar = F.least("n", "n_b") * 100 >= percent * F.greatest("n", "n_b")
+        pairs = now.join(first, "band").filter(later & similar & (F.col("c") != F.col("c_b"))).select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct()
+        links = _verified(pairs, sets, percent)
+        found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
+        done, pivots = pivots, pivots * GROWTH
+    final = classes.select("digest", F.col("doc").alias("component_id"))
+    if found is not None:
+        final = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     joined = told.select("doc_id", "n_shingles", "digest").join(final, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return joined.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
