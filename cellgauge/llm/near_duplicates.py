@@ -26,6 +26,8 @@ BINS, ROWS = 128, 4
 PIVOTS, GROWTH = 16, 128
 #: Bits of a sketch value that hold its bin and its hash; those between hold its round.
 _BIN, _REST = np.uint64((BINS - 1) << 57), np.uint64((1 << 50) - 1)
+#: An odd number that spreads a word's place in its shingle over all bits.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 
 
@@ -54,34 +56,40 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return out
 
 
-def bands(values: np.ndarray) -> np.ndarray:
-    """One hash for each band of ROWS neighbouring bins."""
-    total = np.arange(BINS // ROWS, dtype=np.uint64)
-    for column in values.reshape(-1, ROWS).T:
-        total = _mix(total * np.uint64(31) + column)
+def bands(sketches: list[np.ndarray]) -> np.ndarray:
+    """For each sketch, one hash for each band of ROWS neighbouring bins."""
+    values = np.array(sketches, dtype=np.uint64).reshape(-1, BINS // ROWS, ROWS)
+    total = np.broadcast_to(np.arange(BINS // ROWS, dtype=np.uint64), values.shape[:2])
+    for row in range(ROWS):
+        total = _mix(total * np.uint64(31) + values[:, :, row])
     return total.view(np.int64)
 
 
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
 class Shingler:
     """Distinct hashes of the word shingles of a text, with a bounded cache of word hashes."""
 
     def __init__(self, words: int):
-        self.words, self.cache = words, {}
+        self.words, self.cache = words, _WordHashes()
 
     def __call__(self, text: bytes | None) -> np.ndarray:
         words = lower_words(text)
         if len(self.cache) > 400_000:
             self.cache.clear()
-        for w in set(words).difference(self.cache):
-            self.cache[w] = xxhash.xxh64_intdigest(w)
         h = np.fromiter(map(self.cache.__getitem__, words), dtype=np.uint64, count=len(words))
         size = min(self.words, len(h))
         if not size:
             return h
-        total = np.full(len(h) - size + 1, size, dtype=np.uint64)
-        for i in range(size):
-            total = _mix(total * np.uint64(31) + h[i : len(h) - size + 1 + i])
-        return np.unique(total)
+        total = h[: len(h) - size + 1] + np.uint64(size)
+        for i in range(1, size):
+            total = total * _FACTOR + h[i : len(h) - size + 1 + i]
+        total = np.sort(_mix(total))
+        return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -124,10 +132,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def describe(batches):
         shingles = Shingler(words)
         for batch in batches:
-            out = []
-            for doc, t in zip(batch["doc_id"], batch["text"]):
-                s = shingles(t)
-                out.append((doc, len(s), *((hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bands(sketch(s))) if len(s) else (None, []))))
+            sets = [shingles(t) for t in batch["text"]]
+            places = iter(bands([sketch(s) for s in sets if len(s)]))
+            out = [(doc, len(s), *((hashlib.blake2b(s.tobytes(), digest_size=16).digest(), next(places)) if len(s) else (None, []))) for doc, s in zip(batch["doc_id"], sets)]
             yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "bands"])
 
     told = staged(text.mapInPandas(describe, "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
