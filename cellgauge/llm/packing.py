@@ -76,20 +76,25 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int
     A null or empty text is a piece of the closing id alone; repeated rows are packed
     each; an empty table gives no rows; other columns are ignored.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
+
+    def packed(ids: list[int]) -> bytes:
+        return np.array(ids, dtype="<u4").tobytes()
+
+    end = packed([end_id])
 
     def pieces(batches):
         from pyspark import TaskContext
 
-        cache = worker_cache(f"ids {tokenizer_path}", lambda: UnitCache(tokenizer_path, lambda ids: np.array(ids, dtype="<u4").tobytes(), limit=250_000))
+        cache = worker_cache(f"ids {tokenizer_path}", lambda: UnitCache(tokenizer_path, packed, limit=250_000))
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             for at in range(0, len(batch), _SLICE):
                 part, out = batch.iloc[at : at + _SLICE], []
-                keys = [units(t) if t else [] for t in part["text"]]
+                whole = [cache.latin(t or "") for t in part["text"]]
+                keys = [units(t) if ids is None else [] for t, ids in zip(part["text"], whole)]
                 get = cache.load(keys)
-                for doc, key in zip(part["doc_id"], keys):
-                    ids = b"".join(map(get, key)) + end
+                for doc, ids, key in zip(part["doc_id"], whole, keys):
+                    ids = (b"".join(map(get, key)) if ids is None else packed(ids)) + end
                     n = len(ids) // 4
                     first = n % capacity or capacity
                     for k, start in enumerate([0, *range(first, n, capacity)]):

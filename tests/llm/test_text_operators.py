@@ -17,7 +17,7 @@ from cellgauge.llm.quality_rules import quality_rules
 from cellgauge.llm.sharding import assign_shards
 from cellgauge.llm.text_likelihood import text_likelihood
 from cellgauge.llm.token_counts import count_tokens
-from cellgauge.llm.tokenizing import UnitCache, units
+from cellgauge.llm.tokenizing import LatinEncoder, UnitCache, units
 from cellgauge.llm.toxicity import SeverityModel, score_toxicity, text_features
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -49,6 +49,13 @@ def test_units_encode_like_whole_texts():
     assert all(sum(map(get, units(t)), []) == whole.encode(t, add_special_tokens=False).ids for t in texts)
 
 
+def test_latin_texts_encode_alike():
+    whole, latin, rng = Tokenizer.from_file(PATH), LatinEncoder(PATH), random.Random(4)
+    texts = ["".join(rng.choices("aB'sdtrevl 1²½ª\n\t\r  éœĲ|>_-.,“’—", k=rng.randint(0, 40))) for _ in range(3000)]
+    assert all(latin(t) == whole.encode(t, add_special_tokens=False).ids for t in texts)
+    assert [latin(t) for t in ("中", "<|endoftext|>", "a" * 501, " " * 700)] == [None] * 4
+
+
 def test_token_counts(docs, none):
     whole = Tokenizer.from_file(PATH)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
