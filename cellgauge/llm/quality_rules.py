@@ -91,12 +91,14 @@ def quality_rules(docs: DataFrame, steps: int = 3, share: float = 0.75, cutoff:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = staged(rows.withColumns(dict(zip(_AXES, axes))).withColumn("base_failed", failed), "quality_counts")
     fit = rows.filter("not base_failed")
-    medians = fit.groupBy("lang", "source").agg(F.array(*(F.percentile_approx(x, 0.5, 1000) for x in _AXES)).alias("centre"))
+    # Figures of the groups are written first: their size is then known, and where they are
+    # few they reach the rows by broadcast, which leaves a large group spread over all tasks.
+    medians = staged(fit.groupBy("lang", "source").agg(F.array(*(F.percentile_approx(x, 0.5, 1000) for x in _AXES)).alias("centre")), "quality_medians")
     unit = np.eye(len(_AXES)).ravel().tolist()
     estimate = medians.withColumn("inverse", F.array(*map(F.lit, unit)))
     for _ in range(steps):
         far = staged(_distances(fit, estimate), "quality_distances")
-        cut = far.groupBy("lang", "source").agg(F.percentile_approx("distance", share, 1000).alias("cut"))
+        cut = staged(far.groupBy("lang", "source").agg(F.percentile_approx("distance", share, 1000).alias("cut")), "quality_cuts")
         estimate = staged(_estimate(far.join(cut, ["lang", "source"]).filter("distance <= cut")), "quality_estimates")
     judged = _distances(fit, estimate).select(*rows.columns, "distance").unionByName(rows.filter("base_failed").withColumn("distance", F.lit(None).cast("double")))
     return judged.drop(*_AXES, "lang", "source", "n_upper").withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
