@@ -74,9 +74,12 @@ class QualityModel:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, sample: int) -> tuple[list[bytes], list[int]]:
-    """At most ``sample`` labelled texts, chosen by a hash of the id."""
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(labels.select("doc_id", label).filter(F.col(label).isNotNull()), "doc_id")
-    got = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", label).collect()
+    """At most ``sample`` labelled texts, chosen by a hash of the id. Labels are chosen
+    first, so only their texts leave the scan."""
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    chosen = labels.select("doc_id", label).filter(F.col(label).isNotNull()).orderBy(*order).limit(sample)
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    got = rows.orderBy(*order).limit(sample).select("text", label).collect()
     return [bytes(r[0] or b"") for r in got], [int(r[1]) for r in got]
 
 
@@ -108,6 +111,6 @@ def document_quality(spark: SparkSession, data_dir: str, sample: int = 2000) ->
     """Quality scores of all documents, learnt from four fifths of the labels, of which at
     most ``sample`` rows are used."""
     docs, fold = read(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    texts, labels = training_rows(docs.filter(fold != 0), read(spark, data_dir, "labels"), "quality", sample)
+    texts, labels = training_rows(docs.filter(fold != 0), read(spark, data_dir, "labels").filter(fold != 0), "quality", sample)
     scored = score_quality(docs, QualityModel().fit(texts, labels))
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
