@@ -153,6 +153,19 @@ def test_licences(spark, docs):
     assert re.fullmatch("1", str(got[100].notices[0].paragraph))
 
 
+def test_licences_in_other_words(spark):
+    stated = {
+        "MIT License": "mit", "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "BSD 3-Clause License": "bsd",
+        "GNU General Public License v3.0": "gpl", "GNU Lesser General Public License v2.1": "lgpl", "Mozilla Public License 2.0": "mpl", "SPDX-License-Identifier: MPL-2.0": "mpl",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa", "This project is MIT licensed.": "mit", "Distributed under the Boost Software License, Version 1.0.": "boost",
+        f"{prose(7)} This code is released under the MIT License. {prose(8)}": "mit",
+        "She studied at MIT and later flew an Apache.": None, "Licensed under the terms of our partner agreement.": None, "The Mozilla foundation published a report": None,
+    }
+    rows = spark.createDataFrame([(i, f"{prose(i)}\n{s}") for i, s in enumerate(stated)], "doc_id long, text string")
+    got = {r.doc_id: r.families for r in scan_licences(rows).collect()}
+    assert [got[i] for i in range(len(stated))] == [[f] if f else [] for f in stated.values()]
+
+
 def test_likelihood_is_a_log_probability(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     got = {r.doc_id: r for r in text_likelihood(docs, F.col("doc_id") != 3, path, frequent=5).collect()}
