@@ -20,6 +20,8 @@ from cellgauge.llm.common import read
 _BUCKETS, _DIM = 1 << 16, 8
 #: Stands for a word that repeats the one before it.
 _AGAIN = b"\n"
+#: Longer words, such as paragraphs without spaces, are seldom met again and not remembered.
+_LONG = 200
 
 
 def tokens(text: bytes | None) -> Counter:
@@ -33,7 +35,7 @@ def tokens(text: bytes | None) -> Counter:
 def features(word: bytes) -> list[int]:
     """Buckets of a word and its character trigrams."""
     w = "<" + word.decode("utf-8", "replace") + ">"
-    return [xxhash.xxh32_intdigest(g) % _BUCKETS for g in {w, *(w[i : i + 3] for i in range(min(len(w) - 2, 64)))}]
+    return [xxhash.xxh32_intdigest(g) % _BUCKETS for g in {w, *(w[i : i + 3] for i in range(len(w) - 2))}]
 
 
 class QualityModel:
@@ -46,11 +48,15 @@ class QualityModel:
         rows = []
         for t in texts:
             c = tokens(t)
-            for w in set(c).difference(known):
+            new = set(c).difference(known)
+            for w in new:
                 known[w] = features(w)
             n = max(1, sum(c.values()))
             ids = np.array([f for w in c for f in known[w]], dtype=np.int32)
             rows.append((ids, np.array([k / n / len(known[w]) for w, k in c.items() for _ in known[w]], dtype=np.float32)))
+            for w in new:
+                if len(w) > _LONG:
+                    del known[w]
         rng = np.random.default_rng(seed)
         for epoch in range(epochs):
             for i in rng.permutation(len(rows)):
@@ -97,9 +103,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 found = tokens(text)
                 if len(cache) > 400_000:
                     cache.clear()
-                for w in set(found).difference(cache):
+                new = set(found).difference(cache)
+                for w in new:
                     cache[w] = float(weights[features(w)].mean())
                 total = sum(map(float.__mul__, map(cache.__getitem__, found), map(float, found.values())))
+                for w in new:
+                    if len(w) > _LONG:
+                        del cache[w]
                 out.append(1 / (1 + np.exp(-np.clip(bias + total / max(1, found.total()), -50, 50))))
             yield pd.DataFrame({"doc_id": b["doc_id"], "score": out})
 

@@ -135,6 +135,14 @@ def test_quality_model_separates_held_out_texts(docs):
     assert all(0 <= r.score <= 1 for r in score_quality(docs, model).collect())
 
 
+def test_quality_sees_the_end_of_long_words(spark):
+    swap = str.maketrans("aeiou", "?!*#%")
+    texts = ["".join(prose(1).split())[:100] + "".join((t.translate(swap) if i % 2 else t).split()) for i, t in enumerate(map(prose, range(2, 302)))]
+    model = QualityModel().fit([t.encode() for t in texts[:200]], [i % 2 for i in range(200)])
+    rows = spark.createDataFrame(list(enumerate(texts[200:])), "doc_id long, text string")
+    assert all((r.score > 0.5) == r.doc_id % 2 for r in score_quality(rows, model).collect())
+
+
 def test_severity_rises_with_the_grade(docs):
     rows = [(prose(i) + " badword" * (i % 3 > 0) + " worseword" * (i % 3 > 1), i % 3) for i in range(300)]
     found = [text_features(t.encode()) for t, _ in rows]
