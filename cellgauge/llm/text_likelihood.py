@@ -28,6 +28,11 @@ def _sum(terms: list[float]) -> float:
     return top + math.log(sum(math.exp(t - top) for t in terms))
 
 
+def _bytes(c: str) -> list[str]:
+    """The pieces that spell a character outside the vocabulary."""
+    return [f"<0x{b:02X}>" for b in c.encode("utf-8", "replace")]
+
+
 class Lattice:
     """Log probabilities of pieces, and what follows from them for words."""
 
@@ -56,7 +61,7 @@ class Lattice:
         get = self.pieces.get
         arcs = [(i, p) for i in range(max(0, end - self.longest), end) if (p := get(s[i:end])) is not None]
         if s[end - 1] not in self.pieces:
-            arcs.append((end - 1, sum(self.pieces[f"<0x{b:02X}>"] for b in s[end - 1].encode("utf-8", "replace"))))
+            arcs.append((end - 1, sum(map(self.pieces.__getitem__, _bytes(s[end - 1])))))
         return arcs
 
     def word(self, word: bytes) -> float:
@@ -79,7 +84,8 @@ class Lattice:
             for i, p in arcs[end]:
                 part = weight[end] * math.exp(alpha[i] + p - alpha[end])
                 weight[i] += part
-                into[s[i:end]] += part
+                for piece in [s[i:end]] if s[i:end] in self.pieces else _bytes(s[i:end]):
+                    into[piece] += part
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ def text_likelihood(docs: DataFrame, learn: F.Column, model_path: str, frequent:
                 first.value.expected(word, n, used)
         yield pd.DataFrame({"piece": pd.Series(list(used), dtype=object), "n": pd.Series(list(used.values()), dtype=float)})
 
-    used = {r["piece"]: r["n"] for r in counts.filter("n > 0").mapInPandas(spell, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect() if r["piece"] in first.value.pieces}
+    used = {r["piece"]: r["n"] for r in counts.filter("n > 0").mapInPandas(spell, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()}
     ends = rows.filter("learn").count()
     total, distinct = counts.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, known = total + ends, distinct + (ends > 0)

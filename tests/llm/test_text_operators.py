@@ -1,5 +1,6 @@
 """Text operators on small rows that the tests build (all texts are made up)."""
 
+import math
 import os
 import random
 import re
@@ -15,7 +16,7 @@ from cellgauge.llm.packing import pack, plan_bins
 from cellgauge.llm.quality_classifier import QualityModel, score_quality
 from cellgauge.llm.quality_rules import quality_rules
 from cellgauge.llm.sharding import assign_shards
-from cellgauge.llm.text_likelihood import text_likelihood
+from cellgauge.llm.text_likelihood import Lattice, text_likelihood
 from cellgauge.llm.token_counts import count_tokens
 from cellgauge.llm.tokenizing import LatinEncoder, UnitCache, units
 from cellgauge.llm.toxicity import SeverityModel, score_toxicity, text_features
@@ -180,3 +181,11 @@ def test_likelihood_is_a_log_probability(docs, none):
     assert len(got) == 10 and all(r.score < 0 and r.base_score < 0 for r in got.values())
     assert got[0].score == pytest.approx(got[1].score) and got[2].score < got[0].score and got[4].n_tokens == 1
     assert text_likelihood(none, F.lit(True), path).count() == 0
+
+
+def test_characters_outside_the_vocabulary_are_learnt(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert "驫" not in Lattice.from_model(path).pieces
+    rows = spark.createDataFrame([(i, "驫 " * 5000) for i in range(5)], "doc_id long, text string")
+    # A start and three bytes, each about a quarter of all pieces.
+    assert [r.score / 5000 for r in text_likelihood(rows, F.lit(True), path).collect()] == pytest.approx([4 * math.log10(1 / 4)] * 5, abs=0.05)
