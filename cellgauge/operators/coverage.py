@@ -40,6 +40,17 @@ def scan_cell_locations(uploads: DataFrame) -> DataFrame:
     return last.select("cell_key", "_l.line_no", "_l.lat", "_l.lon")
 
 
+def file_locations(lines: DataFrame) -> DataFrame:
+    """One location per file and cell key from the lines of coordinates files; a file's
+    last line with a key wins whole, even with unusable coordinates."""
+    usable = lines.filter(F.col("cell_key") != "").select(
+        "file_id", "cell_key", "line_no", _coordinate("lat").alias("lat"), _coordinate("lon").alias("lon")
+    )
+    return usable.groupBy("file_id", "cell_key").agg(
+        F.max_by("lat", "line_no").alias("lat"), F.max_by("lon", "line_no").alias("lon")
+    )
+
+
 def wanted_cells(records: DataFrame) -> DataFrame:
     """Distinct full cell keys measured by any profile (rows with a reading and a cell)."""
     return cell_signal_table(records, by=()).select("cell_key").distinct()

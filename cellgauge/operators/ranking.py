@@ -23,6 +23,7 @@ shuffle, so a large group never reaches one task whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,35 @@ def sort_columns(order: Sequence[OrderItem]) -> list[Column]:
     return _split(order)[1]
 
 
+def _tagged(df: DataFrame, by: list[str], order: Sequence[OrderItem]) -> DataFrame:
+    """The rows, written in order, with their task and a position that grows over all tasks."""
+    sort_keys = [*[F.col(c).asc_nulls_first() for c in by], *sort_columns(order)]
+    # Partition count and sizes are left to the session and AQE (which may merge
+    # small ranges); partitions stay in key order, and the written table fixes them.
+    ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
+        _POS, F.monotonically_increasing_id()
+    )
+    path = f"{new_scratch_dir(df.sparkSession, 'rank')}/tagged"
+    tagged.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _offsets(tagged: DataFrame, by: list[str], size: Column, first: Column) -> tuple[DataFrame, Column]:
+    """Per task and group: what ``size`` adds up to in earlier tasks of the group, as
+    ``_rank_before``, with ``first`` as ``_rank_first``; and how to join it to ``tagged``."""
+    counts = tagged.groupBy(_PART, *by).agg(size.alias("_rank_n"), first.alias("_rank_first"))
+    before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    part_keys = [_PART, *by]
+    o = counts.select(
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(part_keys)],
+        F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_before"),
+        "_rank_first",
+    )
+    same = [tagged[c].eqNullSafe(o[f"_o{i}"]) for i, c in enumerate(part_keys)]
+    return o, reduce(Column.__and__, same)
+
+
 def rank_within(
     df: DataFrame,
     by: Sequence[str],
@@ -71,40 +101,36 @@ def rank_within(
     unique per row, so the numbering is a strict, repeatable order.
     """
     by = list(by)
-    order_names, order_sorts = _split(order)
-    sort_keys = [*[F.col(c).asc_nulls_first() for c in by], *order_sorts]
-    spark = df.sparkSession
-    # Partition count and sizes are left to the session and AQE (which may merge
-    # small ranges); partitions stay in key order, and the written table fixes them.
-    ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id()
-    )
-    path = f"{new_scratch_dir(spark, 'rank')}/tagged"
-    tagged.write.parquet(path)
-    tagged = spark.read.parquet(path)
+    tagged = _tagged(df, by, order)
 
-    counts = tagged.groupBy(_PART, *by).agg(
-        F.count(F.lit(1)).alias("_rank_n"), F.min(_POS).alias("_rank_first")
-    )
-    before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn(
-        "_rank_before", F.coalesce(F.sum("_rank_n").over(before), F.lit(0))
-    ).drop("_rank_n")
-    part_keys = [_PART, *by]
-    o = offsets.select(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(part_keys)], "_rank_before", "_rank_first"
-    )
     # One offset row per task and group: AQE broadcasts it while it is small.
-    cond = [tagged[c].eqNullSafe(o[f"_o{i}"]) for i, c in enumerate(part_keys)]
+    offsets, same = _offsets(tagged, by, F.count(F.lit(1)), F.min(_POS))
     rank = F.col("_rank_before") + (F.col(_POS) - F.col("_rank_first")) + 1
     return (
-        tagged.join(o, on=cond, how="inner")
+        tagged.join(offsets, on=same, how="inner")
         .withColumn(name, rank.cast("long"))
         .select(*df.columns, name)
     )
 
 
+def running_count_within(
+    df: DataFrame, by: Sequence[str], order: Sequence[OrderItem], flag: Column, name: str, position: str
+) -> DataFrame:
+    """Add ``name``: how many rows of the ``by`` group satisfy ``flag`` up to and including
+    this one in ``order``, and ``position``, a number that grows in that order.
+
+    Every task counts within its own range of a group and starts from what the ranges
+    before it hold, so a huge group is never in one task. ``flag`` must not be null."""
+    by = list(by)
+    tagged = _tagged(df.withColumn("_flag", flag.cast("int")), by, order)
+    offsets, same = _offsets(tagged, by, F.sum("_flag"), F.min(_POS))
+    here = Window.partitionBy(_PART, *by).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    counted = tagged.withColumn("_here", F.sum("_flag").over(here)).join(offsets, on=same, how="inner")
+    return counted.select(
+        *df.columns, (F.col("_rank_before") + F.col("_here")).cast("long").alias(name), F.col(_POS).alias(position)
+    )
+
+
 def top_n_within(
     df: DataFrame,
     by: Sequence[str],

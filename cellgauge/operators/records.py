@@ -64,7 +64,7 @@ FROM profiles p LEFT JOIN call_records r ON r.profile_id = p.id GROUP BY ALL"""
 
 
 def _ranked_view(rows: DataFrame, by: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    ranked = rank_within(rows, by, _newest_first())
+    ranked = rank_within(rows.select(*by, *_VIEW, *extra), by, _newest_first())
     return ranked.select(*by, "rank", *_VIEW, *extra)
 
 
@@ -189,3 +189,25 @@ def list_contacts(contacts: DataFrame) -> DataFrame:
 LIST_CONTACTS_SQL = """
 SELECT (row_number() OVER (ORDER BY label ASC NULLS FIRST, phone_number))::BIGINT AS rank,
        phone_number, label, notes, updated_at FROM contacts"""
+
+
+def number_activity(records: DataFrame, contacts: DataFrame, by: Sequence[str] = BY_PROFILE) -> DataFrame:
+    """Every number a scope dealt with: its contact label, calls by kind, talk time and
+    latest call. Calls are counted before the join, so a number that many rows share, such
+    as the empty one of unknown callers, meets the contacts once per scope."""
+    talked = F.when(F.col("duration") > 0, F.col("duration")).otherwise(0)
+    numbers = records.filter(F.col("phone_number").isNotNull()).groupBy(*by, "phone_number").agg(
+        F.count(F.lit(1)).alias("calls"),
+        *[F.count_if(F.col("call_type") == kind).alias(kind.lower()) for kind in ("OUTGOING", "INCOMING", "MISSED")],
+        F.sum(talked).alias("talk_seconds"),
+        F.max("timestamp").alias("last_call"),
+    )
+    labelled = numbers.join(contacts.select("phone_number", "label"), "phone_number", "left")
+    return labelled.select(*by, "phone_number", "label", *[c for c in numbers.columns if c not in (*by, "phone_number")])
+
+
+NUMBER_ACTIVITY_SQL = """
+SELECT r.profile_id, r.phone_number, c.label, count(*) AS calls, count(*) FILTER (WHERE call_type = 'OUTGOING') AS outgoing,
+       count(*) FILTER (WHERE call_type = 'INCOMING') AS incoming, count(*) FILTER (WHERE call_type = 'MISSED') AS missed,
+       sum(greatest(coalesce(duration, 0), 0))::BIGINT AS talk_seconds, max(timestamp) AS last_call
+FROM call_records r LEFT JOIN contacts c ON r.phone_number = c.phone_number WHERE r.phone_number IS NOT NULL GROUP BY ALL"""

@@ -366,11 +366,11 @@ def _histogram_sql(by: str, bins: int = 20) -> str:
     grp = f"GROUP BY {by}" if by else ""
     join = f"USING ({by})" if by else "ON TRUE"
     return f"""
-WITH r AS (SELECT {sel}min(duration) AS lo, max(duration) AS hi FROM call_records {grp} HAVING count(*) > 0),
+WITH r AS (SELECT {sel}min(duration) AS lo, max(duration) AS hi FROM call_records {grp} HAVING count(duration) > 0),
 b AS (SELECT {sel}CASE WHEN lo < hi
           THEN least(((duration::HUGEINT - lo) * {bins}) // (hi::HUGEINT - lo), {bins - 1})
           ELSE {bins // 2} END::INTEGER AS bin
-      FROM call_records JOIN r {join}),
+      FROM call_records JOIN r {join} WHERE duration IS NOT NULL),
 c AS (SELECT {sel}bin, count(*)::BIGINT AS calls FROM b GROUP BY ALL),
 g AS (SELECT r.*, s.bin::INTEGER AS bin FROM r, range({bins}) s(bin))
 SELECT {'g.' + by + ', ' if by else ''}g.bin,

@@ -1,4 +1,4 @@
-"""Keyed-table maintenance: contact edits and profile deletion.
+"""Keyed-table maintenance: contact edits, profile deletion and removal of stored duplicates.
 
 Parquet files are immutable, so each change produces the whole new table as a
 DataFrame; jobs write it to a new folder, never over the one being read.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellgauge.functions.clean import strip
+from cellgauge.functions.signal import fingerprint
 
 
 def upsert_contacts(contacts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -78,3 +79,21 @@ WITH req AS (SELECT * FROM (VALUES ('fleet test SIM'), ('no such profile')) t(na
 SELECT req.name, p.id IS NOT NULL AS existed, count(r.id)::BIGINT AS records_removed
 FROM req LEFT JOIN profiles p ON p.name = req.name LEFT JOIN call_records r ON r.profile_id = p.id
 GROUP BY req.name, p.id"""
+
+
+
+def stored_duplicates(records: DataFrame) -> DataFrame:
+    """Records whose content is stored under a smaller id too: id, kept_id (the smallest)
+    and import_hash, their common fingerprint."""
+    hashed = records.select("id", fingerprint().alias("import_hash"))
+    repeated = hashed.groupBy("import_hash").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_n"))
+    found = hashed.join(repeated.filter("_n > 1"), "import_hash")
+    return found.filter(F.col("id") != F.col("kept_id")).select("id", "kept_id", "import_hash")
+
+
+REMOVE_STORED_DUPLICATES_SQL = """
+WITH h AS (SELECT id, sha256(concat_ws('|', coalesce(profile_id::VARCHAR, ''), coalesce(strftime(timestamp, '%Y-%m-%d %H:%M:%S'), ''),
+                  coalesce(phone_number, ''), coalesce(call_type, ''), coalesce(cell_id, ''), coalesce(duration::VARCHAR, ''))) AS import_hash
+           FROM call_records),
+k AS (SELECT *, min(id) OVER (PARTITION BY import_hash) AS kept_id FROM h)
+SELECT id, kept_id, import_hash FROM k WHERE id <> kept_id"""

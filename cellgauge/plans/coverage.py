@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.operators import coverage as ops
 from cellgauge.operators.signal import cell_signal_table
-from cellgauge.session import new_run_dir
+from cellgauge.session import new_run_dir, scratch_scope
+from cellgauge.sources.landing import location_lines
 from cellgauge.sources.tables import SCHEMAS, read_table
 
 DEFAULT_RUN_TIME = "2026-01-02 00:00:00"
@@ -32,6 +33,21 @@ def scan_cell_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.scan_cell_locations(read_table(spark, data_dir, "location_uploads"))
 
 
+def read_location_files(spark: SparkSession, files: DataFrame) -> dict[str, str]:
+    """Read users' coordinates files (file_id, file_path, content) and return the paths of
+    ``locations`` (one per file and cell key) and ``refused`` (files with the columns they lack)."""
+    run = new_run_dir(spark, "location_files")
+    with scratch_scope(spark):
+        lines, refused = location_lines(files)
+        ops.file_locations(lines).write.parquet(f"{run}/locations")
+        refused.write.parquet(f"{run}/refused")
+    return {name: f"{run}/{name}" for name in ("locations", "refused")}
+
+
+def location_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(read_location_files(spark, read_table(spark, data_dir, "location_files"))["locations"])
+
+
 def tower_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = ops.wanted_cells(read_table(spark, data_dir, "call_records"))
     return ops.tower_lookup(wanted, read_table(spark, data_dir, "towers"))

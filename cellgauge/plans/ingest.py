@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellgauge.functions.signal import fingerprint
 from cellgauge.operators import ingest as ops
 from cellgauge.session import new_run_dir, scratch_scope
 from cellgauge.sources import exports
-from cellgauge.sources.tables import RECORDS_SCHEMA, SCHEMAS, read_table
+from cellgauge.sources.landing import export_tables, read_export_files
+from cellgauge.sources.tables import RECORDS_SCHEMA, SCHEMAS, STORE_SCHEMA, read_table
 
 # Run time stamped on profiles an import creates, as a parameter so results repeat.
 DEFAULT_RUN_TIME = "2026-01-02 00:00:00"
@@ -197,18 +199,19 @@ def run_import(
 ) -> dict[str, str]:
     """Import the exports into the store at ``store_dir`` and return the paths written.
 
-    The store holds ``call_records`` (Parquet, partitioned by profile_id) and
-    ``profiles`` (versions). Each step writes its result under
+    The store holds ``call_records`` (Parquet, partitioned by profile_id, each record with
+    its fingerprint ``import_hash``) and ``profiles`` (versions). Each step writes its result under
     ``_imports/<input token>``: rejected files, the typed batch, registered
     profiles, the new rows with their ids, and per-batch counts. Later steps read
     those tables, so the raw lines are read twice (rejects, typed batch) and a
     stopped run resumes at the first unfinished step. The new rows are appended
-    last, skipping ids the store already has; a repeated run finds every
-    fingerprint stored and appends nothing.
+    last. After a stop during that, or another import in between, the next run compares
+    fingerprints with what is stored by then; a repeated run finds all of them and appends
+    nothing.
     """
     records_path = f"{store_dir}/call_records"
     profiles_root = f"{store_dir}/profiles"
-    records = spark.read.schema(RECORDS_SCHEMA).parquet(records_path)
+    records = stored_records(spark, store_dir)
     profiles = _current_profiles(spark, profiles_root)
     # A stage fits only the store it was computed for: once rows or profiles were added,
     # by this run or another, the import is staged anew and compares fingerprints again.
@@ -225,7 +228,7 @@ def run_import(
         registered.select("id", "name", "created_at").write.mode("overwrite").parquet(version)
     # Rebalancing gathers small profiles into few files and splits a large one over tasks.
     (
-        appended.select(*RECORD_COLUMNS)
+        appended.select(*RECORD_COLUMNS, "import_hash")
         .hint("rebalance", "profile_id")
         .sortWithinPartitions("profile_id")
         .write.mode("append")
@@ -241,6 +244,14 @@ def run_import(
     }
 
 
+def stored_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The store's records with their fingerprints, computed only for rows stored without."""
+    records = spark.read.schema(STORE_SCHEMA).parquet(f"{store_dir}/call_records")
+    if records.filter(F.col("import_hash").isNull()).isEmpty():
+        return records
+    return records.withColumn("import_hash", F.coalesce("import_hash", fingerprint()))
+
+
 def _current_profiles(spark: SparkSession, profiles_root: str) -> DataFrame:
     """The newest profiles version under ``profiles_root`` (versions only grow)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(profiles_root)
@@ -258,7 +269,7 @@ def _current_profiles(spark: SparkSession, profiles_root: str) -> DataFrame:
 
 def seed_store(spark: SparkSession, data_dir: str, store_dir: str) -> None:
     """Create a store from a folder of tables: records partitioned by profile_id."""
-    records = read_table(spark, data_dir, "call_records")
+    records = read_table(spark, data_dir, "call_records").withColumn("import_hash", fingerprint())
     records.sortWithinPartitions("profile_id").write.mode("errorifexists").partitionBy("profile_id").parquet(
         f"{store_dir}/call_records"
     )
@@ -279,7 +290,16 @@ def import_export_files(
 ) -> dict[str, str]:
     """Import landed CSV/JSON export files named by ``manifest`` (file_id, batch_id,
     batch_pos, profile_name, file_path, received_at) into the store."""
-    from cellgauge.sources.landing import read_export_files
+    with scratch_scope(spark):
+        return run_import(spark, ImportInputs(*read_export_files(spark, manifest)), store_dir, run_time)
 
-    files, rows = read_export_files(spark, manifest)
-    return run_import(spark, ImportInputs(files, rows), store_dir, run_time)
+
+def import_from_files(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Import the export files held as text in ``landed_files`` into a fresh store seeded from
+    ``data_dir``; returns the rows it appended."""
+    store = new_run_dir(spark, "file_import")
+    seed_store(spark, data_dir, store)
+    with scratch_scope(spark):
+        inputs = ImportInputs(*export_tables(read_table(spark, data_dir, "landed_files")))
+        paths = run_import(spark, inputs, store, run_time)
+    return spark.read.parquet(paths["appended"]).drop("batch_id")

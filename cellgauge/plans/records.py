@@ -53,3 +53,7 @@ def list_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.profile_overview(read_table(spark, data_dir, "profiles"), read_table(spark, data_dir, "call_records"))
+
+
+def number_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.number_activity(read_table(spark, data_dir, "call_records"), read_table(spark, data_dir, "contacts"))

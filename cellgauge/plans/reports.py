@@ -133,3 +133,13 @@ def delete_profiles(spark: SparkSession, data_dir: str, names: tuple[str, ...] =
     kept_profiles.write.parquet(f"{out}/profiles")
     kept_records.hint("rebalance", "profile_id").sortWithinPartitions("profile_id").write.partitionBy("profile_id").parquet(f"{out}/call_records")
     return spark.read.parquet(f"{out}/report").select("name", "existed", F.col("records_removed").cast("long"))
+
+
+def remove_stored_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records with each content stored once; return the removed ones."""
+    out = new_run_dir(spark, "stored_duplicates")
+    recs = read_table(spark, data_dir, "call_records")
+    tables.stored_duplicates(recs).write.parquet(f"{out}/removed")
+    removed = spark.read.parquet(f"{out}/removed")
+    recs.join(removed, "id", "left_anti").write.parquet(f"{out}/call_records.parquet")
+    return removed

@@ -34,6 +34,9 @@ RECORDS_SCHEMA = _schema(
     ("source_file", _S),
 )
 
+# Records in a store keep their fingerprint, so imports compare it without computing it anew.
+STORE_SCHEMA = _schema(*[(f.name, f.dataType) for f in RECORDS_SCHEMA.fields], ("import_hash", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "call_records": RECORDS_SCHEMA,
     "profiles": _schema(("id", _L), ("name", _S), ("created_at", _TS)),
@@ -68,6 +71,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("samples", _I),
         ("updated_at", _TS),
     ),
+    "landed_files": _schema(
+        ("file_id", _L), ("batch_id", _L), ("batch_pos", _I), ("profile_name", _S), ("file_path", _S), ("content", _S)
+    ),
+    "location_files": _schema(("file_id", _L), ("file_path", _S), ("content", _S)),
 }
 
 

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import csv
+import io
 import json
+import math
 import tempfile
 
+import pytest
+
 from cellgauge.operators import ingest
 from cellgauge.sources import exports
-from cellgauge.sources.landing import read_export_files, manifest_for
+from cellgauge.sources.landing import manifest_for, read_export_files
+from cellgauge.plans.coverage import read_location_files
+from cellgauge.sources.tables import SCHEMAS, read_table
+from cellgauge.sources.texts import text_records
 
 HEADER = "timestamp,call_type,phone_number,duration,cell_id,lac,mcc,mnc,radio_type,signal_strength"
 ROWS = [
@@ -78,13 +86,11 @@ def test_a_file_and_its_copy_import_once(spark):
 
 
 def test_location_file_reads_into_the_upload_layout(spark):
-    import pytest
-
     from cellgauge.operators.coverage import scan_cell_locations
     from cellgauge.sources.landing import read_location_csv
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    path = _write(folder, "cells.csv", "lon,Cell_Key,lat\n-74.0,310-260-20-101,40.5\n1,310-260-20-101, 41.25 \n2,bad key,n/a\n")
+    path = _write(folder, "cells.csv", "lon,cell_key,lat\n-74.0,310-260-20-101,40.5\n1,310-260-20-101, 41.25 \n2,bad key,n/a\n")
     got = {r.cell_key: (r.line_no, r.lat, r.lon) for r in scan_cell_locations(read_location_csv(spark, path)).collect()}
     assert got == {"310-260-20-101": (2, 41.25, 1.0), "bad key": (3, None, 2.0)}
     assert read_location_csv(spark, f"{folder}/none.csv").count() == 0
@@ -92,7 +98,7 @@ def test_location_file_reads_into_the_upload_layout(spark):
         read_location_csv(spark, _write(folder, "partial.csv", "cell_key,lat\nx,1\n"))
 
 
-def test_quoted_line_breaks_in_multiline_mode(spark):
+def test_quoted_line_breaks(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     long_note = "x" * 20000
     text = (
@@ -103,7 +109,7 @@ def test_quoted_line_breaks_in_multiline_mode(spark):
         f'2026-01-01 10:00:00,+3,"{long_note}"\n'
     )
     path = _write(folder, "notes.csv", text)
-    files, rows = read_export_files(spark, manifest_for(spark, [("dev", [path])]), multiline=True)
+    files, rows = read_export_files(spark, manifest_for(spark, [("dev", [path])]))
     got = sorted((r.line_no, tuple(r.fields)) for r in rows.collect())
     assert got == [
         (1, ("2026-01-01 08:00:00", "+1 (212) 000", "")),
@@ -121,3 +127,66 @@ def test_spaces_in_names_and_optional_json_keys(spark):
     assert exports.import_rejects(files, rows).count() == 0
     got = {(r.file_path, r.line_no): r.phone_number for r in exports.union_exports(files, rows).collect()}
     assert got == {(log, 1): "0301", (calls, 1): None, (calls, 2): "0302"}
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '[{"a": 1.50, "b": "x"}, {"c": null, "a": 1e3}, {"b": "\\u00e9", "d": true}]',
+        '\ufeff{"a": 1.50, "b": "x"}\r\n\n{"c": null, "a": 1e3}\n{"b": "é", "d": true}\n',
+        '{"a": {"0": 1.50, "1": 1e3}, "b": {"0": "x", "2": "é"}, "c": {"1": null}, "d": {"2": true}}',
+    ],
+)
+def test_json_layouts_keep_written_digits_and_all_records(text):
+    *records, (last, header) = text_records(text, "json")
+    got = [{k: v for k, v in zip(header, fields) if v is not None} for _, fields in records]
+    assert last == 0 and header == ["a", "b", "c", "d"] and [n for n, _ in records] == [1, 2, 3]
+    assert got == [{"a": "1.50", "b": "x"}, {"a": "1e3"}, {"b": "é", "d": "true"}]
+
+
+def test_json_columns_as_lists_and_single_records():
+    assert list(text_records('{"a": [1, 2], "b": ["x", null]}', "json")) == [(1, ["1", "x"]), (2, ["2", None]), (0, ["a", "b"])]
+    assert list(text_records('{"a": 1, "b": [2]}', "json")) == [(1, ["1", "[\"2\"]"]), (0, ["a", "b"])]
+    assert list(text_records(" [ ] ", "json")) == [(0, [])]
+
+
+@pytest.mark.parametrize("text", ['[{"a": 1}', '[{"a": 1},]', '[{"a": 1} {"a": 2}]', "[1]", '{"a": 1}\n{"a"', '[{"a": 1}] x', "[" * 100_000, "nonsense"])
+def test_broken_json_has_no_header(text):
+    assert list(text_records(text, "json"))[-1] == (0, None)
+
+
+def test_csv_records_across_lines():
+    text = '\ufeffa,"b ""x"""\r\n"1\n2, 3",\r\n\r\n  \n4\n5,"6"'
+    assert list(text_records(text, "csv")) == [(1, ["1\n2, 3", ""]), (2, ["4"]), (3, ["5", "6"]), (0, ["a", 'b "x"'])]
+    assert list(text_records('a,b\n1,"2', "csv"))[-1] == (0, None) and list(text_records("", "csv")) == [(0, None)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_location_files_equal_a_plain_reader(spark, data_root, folder):
+    files = read_table(spark, f"{data_root}/{folder}", "location_files")
+    wanted, refused = {}, {}
+    for f in files.filter("content IS NOT NULL").collect():
+        reader = csv.DictReader(io.StringIO(f.content.removeprefix("\ufeff"), newline=""))
+        if absent := {"cell_key", "lat", "lon"} - set(reader.fieldnames or []):
+            refused[f.file_id] = absent
+            continue
+        wanted |= {(f.file_id, r["cell_key"]): tuple(map(number, (r["lat"], r["lon"]))) for r in reader if r["cell_key"]}
+    paths = read_location_files(spark, files)
+    assert {(r.file_id, r.cell_key): (r.lat, r.lon) for r in spark.read.parquet(paths["locations"]).collect()} == wanted
+    assert {r.file_id: set(r.absent) for r in spark.read.parquet(paths["refused"]).collect()} == refused
+
+
+def number(text: str | None) -> float | None:
+    try:
+        found = float((text or "").strip())
+    except ValueError:
+        return None
+    return found if math.isfinite(found) else None
+
+
+def test_odd_location_files(spark):
+    texts = ['lon,x,lat,cell_key\n1,,2,k\n,"a\nb", 3.5 ,k\n4,,5,\n', "cell_key,lat\nk,1", "cell_key,lat,lon\n", 'cell_key,lat,lon\n"k', None, ""]
+    files = spark.createDataFrame([(i, f"{i}.csv", t) for i, t in enumerate(texts)], SCHEMAS["location_files"])
+    paths = read_location_files(spark, files)
+    assert [tuple(r) for r in spark.read.parquet(paths["locations"]).collect()] == [(0, "k", 3.5, None)]
+    assert {r.file_id: r.absent for r in spark.read.parquet(paths["refused"]).collect()} == {1: ["lon"], 3: ["cell_key", "lat", "lon"], 5: ["cell_key", "lat", "lon"]}
