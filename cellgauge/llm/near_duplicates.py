@@ -4,8 +4,10 @@ Texts with the same set of word shingles form a class, which its smallest id sta
 Sketches place a set's elements into hashed bins, round after round, until every bin holds
 its first and smallest value; bands of equal bins propose candidates. In each bucket members
 are first checked against a few pivots, which join a large group of copies without comparing
-all its pairs; later turns take ever more pivots, and only for members still in different
-groups, until every bucket has been compared in full.
+all its pairs. Where a bucket still holds several groups, its members are described by what
+sets them apart from one pivot: two texts similar enough to be linked, one of which is not
+linked with the pivot, must share many of these differences. A join on the rarest of them finds
+every such pair and passes over the others.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from cellgauge.llm.common import lower_words, read, staged
 
 BINS, ROWS = 128, 4
-#: Members of a bucket that all others are compared with in the first turn, and how many
-#: times more there are in each later turn.
-PIVOTS, GROWTH = 16, 128
+#: Members of a bucket that all others are compared with, and those whose differences tell
+#: which ones are common; the latter affect speed only.
+PIVOTS, SAMPLE = 16, 64
 #: Bits of a sketch value that hold its bin and its hash; those between hold its round.
 _BIN, _REST = np.uint64((BINS - 1) << 57), np.uint64((1 << 50) - 1)
 #: An odd number that spreads a word's place in its shingle over all bits.
@@ -120,6 +122,59 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
+class Differences:
+    """Candidate pairs of a bucket from the elements that only one of a text and a pivot has.
+
+    Sets x and y are linked if (100 + percent) |x ^ y| <= (100 - percent) (|x| + |y|). With
+    differences D from the pivot and excess E = (100 + percent) |D| - (100 - percent) |set|,
+    that means they share (E_x + E_y) / (2 (100 + percent)) differences or more. Of two texts in
+    different groups at least one is "far", not linked with the pivot, so its excess is above
+    (100 - percent) times the pivot's size.
+    """
+
+    LAYOUT = "band long, element long, doc long, c long, excess long, rest long, far boolean, near boolean"
+
+    def __init__(self, percent: int, pivots: int):
+        self.more, self.less, self.pivots = 100 + percent, 100 - percent, pivots
+
+    def base(self, key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        """A bucket's pivot with the most links, and how many sampled members have each
+        common difference from it."""
+        sets = [np.asarray(s) for s in members["shingles"]]
+        tried = members["links"].where(members["nth"] <= self.pivots, -1).to_numpy()
+        pivot = sets[int(tried.argmax())]
+        elements, counts = np.unique(np.concatenate([np.setxor1d(s, pivot, assume_unique=True) for s in sets]), return_counts=True)
+        return pd.DataFrame({"band": [key[0]], "pivot": [pivot], "common": [elements[counts > 1]], "counts": [counts[counts > 1]]})
+
+    def describe(self, batches):
+        """Each member's differences, rare ones first, as far as a partner may need them: of
+        a far text all, of others those that cannot all be missing from a partner's."""
+        for batch in batches:
+            parts = []
+            for band, doc, c, shingles, pivot, common, counts in batch.itertuples(index=False):
+                found = np.setxor1d(shingles, pivot, assume_unique=True)
+                often = np.zeros(len(found), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+                    often = np.where(np.asarray(common)[at] == found, np.asarray(counts)[at], 0)
+                found = found[np.lexsort((found, often))]
+                excess, limit = self.more * len(found) - self.less * len(shingles), self.less * len(pivot)
+                least = -(-(max(limit + 1, excess) + excess) // (2 * self.more))
+                far, near = excess > limit, max(0, len(found) - least + 1)
+                at = np.arange(len(found) if far else near)
+                parts.append(pd.DataFrame({"band": band, "element": found[: len(at)], "doc": doc, "c": c, "excess": excess, "rest": len(found) - at, "far": far, "near": at < near}))
+            if parts:
+                yield pd.concat(parts)
+
+    def pairs(self, described: DataFrame) -> DataFrame:
+        """Pairs whose shared differences can still be enough, counted from the shared one on."""
+        far = described.filter("far").drop("far", "near")
+        near = described.filter("near").select("band", "element", *(F.col(x).alias(f"{x}_b") for x in ("doc", "c", "excess", "rest")))
+        enough = 2 * self.more * F.least("rest", "rest_b") >= F.col("excess") + F.col("excess_b")
+        found = far.join(near, ["band", "element"]).filter((F.col("c") != F.col("c_b")) & (F.col("excess_b") <= F.col("excess")) & enough)
+        return found.select(F.greatest("doc", "doc_b").alias("a"), F.least("doc", "doc_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (smallest id reachable over links of at
     least ``percent`` similarity) and kept (it is that id itself).
@@ -142,7 +197,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = told.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = staged(placed.join(shared, "band").withColumn("turn", F.xxhash64("doc")), "members")
-    largest = members.agg(F.max("size")).first()[0] or 0
 
     def shingle(batches):
         shingles = Shingler(words)
@@ -152,21 +206,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     near = text.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = staged(near.mapInPandas(shingle, "doc long, shingles array<long>"), "shingles")
     order = Window.partitionBy("band").orderBy("turn", "doc")
-    found, done, pivots = None, 0, PIVOTS
-    while done < largest:
-        now = members if found is None else members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
-        now = now.select("band", "turn", "doc", F.col("n_shingles").alias("n"), (F.col("doc") if found is None else F.coalesce("component", "doc")).alias("c"))
-        first = now.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= pivots).filter(F.col("nth") > done)
-        first = first.select("band", *(F.col(x).alias(f"{x}_b") for x in ("turn", "doc", "n", "c")))
-        later = F.struct("turn", "doc") > F.struct("turn_b", "doc_b")
-        similar = F.least("n", "n_b") * 100 >= percent * F.greatest("n", "n_b")
-        pairs = now.join(first, "band").filter(later & similar & (F.col("c") != F.col("c_b"))).select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct()
-        links = _verified(pairs, sets, percent)
-        found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
-        done, pivots = pivots, pivots * GROWTH
-    final = classes.select("digest", F.col("doc").alias("component_id"))
-    if found is not None:
-        final = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
+    sample = staged(members.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE), "sample")
+    pivots = sample.filter(F.col("nth") <= PIVOTS).select("band", *(F.col(x).alias(f"{x}_b") for x in ("turn", "doc", "n_shingles")))
+    later = F.struct("turn", "doc") > F.struct("turn_b", "doc_b")
+    similar = F.least("n_shingles", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles", "n_shingles_b")
+    pairs = members.join(pivots, "band").filter(later & similar).select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct()
+    links = staged(_verified(pairs, sets, percent), "links")
+    found = components(links)
+    grouped = members.filter(F.col("size") > PIVOTS).join(found.withColumnRenamed("node", "doc"), "doc", "left").select("band", "doc", F.coalesce("component", "doc").alias("c"))
+    mixed = staged(grouped.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low < high").select("band"), "mixed")
+    if not mixed.isEmpty():
+        differences = Differences(percent, PIVOTS)
+        degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count("*").alias("links"))
+        known = sample.join(mixed, "band", "left_semi").join(degree, "doc", "left").join(sets, "doc").select("band", "nth", F.coalesce("links", F.lit(0)).alias("links"), "shingles")
+        bases = staged(known.groupBy("band").applyInPandas(lambda key, members: differences.base(key, members), "band long, pivot array<long>, common array<long>, counts array<long>"), "bases")
+        described = grouped.join(sets, "doc").join(bases, "band").select("band", "doc", "c", "shingles", "pivot", "common", "counts")
+        candidates = differences.pairs(staged(described.mapInPandas(differences.describe, differences.LAYOUT), "differences"))
+        found = components(_verified(staged(candidates, "pairs"), sets, percent).unionByName(found.toDF("a", "b")))
+    final = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     joined = told.select("doc_id", "n_shingles", "digest").join(final, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return joined.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
