@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellgauge.session import new_scratch_dir
 
@@ -21,6 +24,18 @@ def staged(df: DataFrame, step: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def rows_kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps: it gets them with a row number for doc_id and
+    returns those to keep. So every row has its own verdict, whatever ids are null or repeated,
+    and columns of ``docs`` can have any names."""
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    kept = judge(numbered.select(F.col(row).alias("doc_id"), "text", "lang", "source"))
+    return numbered.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
+
+
 def lower_words(text: bytes | None) -> list[bytes]:
     """White-space separated words of UTF-8 text with A-Z lower-cased. bytes.split
     cuts at exactly the six ASCII white-space characters."""

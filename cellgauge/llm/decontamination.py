@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import plain, read
+from cellgauge.llm.common import plain, read, rows_kept
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _TABLE = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -102,4 +102,5 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without any benchmark passage."""
-    return find_contamination(docs, read(spark, data_dir, "benchmark")).filter(F.size("hits") == 0).select(*docs.columns)
+    items = read(spark, data_dir, "benchmark")
+    return rows_kept(docs, lambda rows: find_contamination(rows.select("doc_id", "text"), items).filter(F.size("hits") == 0))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import lower_words, read, staged
+from cellgauge.llm.common import lower_words, read, rows_kept, staged
 
 BINS, ROWS = 128, 4
 #: Members of a bucket that all others are compared with, and those whose differences tell
@@ -235,4 +235,4 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return rows_kept(docs, lambda rows: near_duplicates(rows).filter("kept"))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import plain, read, staged
+from cellgauge.llm.common import plain, read, rows_kept, staged
 
 _WINDOW = 8
 _SYMBOLS = b"#*$%&|<>"
@@ -110,5 +110,5 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the quality rules keep; doc_id must be unique."""
-    return docs.join(quality_rules(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The documents that the quality rules keep."""
+    return rows_kept(docs, lambda rows: quality_rules(rows).filter("kept"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import read
+from cellgauge.llm.common import read, rows_kept
 from cellgauge.llm.decontamination import item_words
 
 
@@ -140,6 +140,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are not toxic; doc_id must be unique."""
+    """The documents that are not toxic."""
     model = train_severity(docs, read(spark, data_dir, "labels"))
-    return docs.join(score_toxicity(docs, model).filter("not toxic").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return rows_kept(docs, lambda rows: score_toxicity(rows, model).filter("not toxic"))
