@@ -25,7 +25,7 @@ from cellgauge.llm.common import lower_words, read, rows_kept, staged
 BINS, ROWS = 128, 4
 #: Members of a bucket that all others are compared with, and those whose differences tell
 #: which ones are common; the latter affect speed only.
-PIVOTS, SAMPLE = 4, 64
+PIVOTS, SAMPLE = 8, 256
 #: Bits of a sketch value that hold its bin and its hash; those between hold its round.
 _BIN, _REST = np.uint64((BINS - 1) << 57), np.uint64((1 << 50) - 1)
 #: An odd number that spreads a word's place in its shingle over all bits.
