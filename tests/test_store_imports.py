@@ -10,9 +10,11 @@ import io
 import json
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from cellgauge.operators.ingest_sql import APPEND_NEW_RECORDS_SQL
 from cellgauge.plans import ingest as plans
 from cellgauge.sources.landing import export_tables
 from cellgauge.sources.tables import SCHEMAS, read_table
@@ -117,6 +119,19 @@ def test_landed_files_equal_plain_readers(spark, data_root, folder):
         assert got.get(r.file_id, []) == [(i, {k: v for k, v in x.items() if v is not None}) for i, x in enumerate(wanted, 1)]
 
 
+def test_importing_whole_files_equals_sql_on_their_records(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files, rows = export_tables(read_table(spark, small_dir, "landed_files"))
+    con = duckdb.connect()
+    for name, table in (("export_files", files), ("export_rows", rows)):
+        table.write.parquet(f"{folder}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+    for name in ("call_records", "profiles"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{small_dir}/{name}.parquet')")
+    got = sorted(map(tuple, plans.import_from_files(spark, small_dir).collect()))
+    assert got and got == sorted(con.sql(APPEND_NEW_RECORDS_SQL).fetchall())
+
+
 def from_csv(text: str) -> list[dict]:
     first, *rest = [x for x in csv.reader(io.StringIO(text, newline="")) if x]
     return [dict(zip(first, x)) for x in rest]
