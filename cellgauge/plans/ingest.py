@@ -173,10 +173,11 @@ def stage_import(
 
 
 def _stage_steps(spark, inputs, records, profiles, stage, run_time, counts) -> dict[str, DataFrame]:
-    rejects = _stage(spark, lambda: exports.import_rejects(inputs.files, inputs.rows), f"{stage}/rejects")
+    stats = _stage(spark, lambda: exports.line_stats(inputs.files, inputs.rows), f"{stage}/line_stats")
+    rejects = _stage(spark, lambda: exports.import_rejects(inputs.files, inputs.rows, stats), f"{stage}/rejects")
     typed = _stage(
         spark,
-        lambda: ops.clean_export_values(exports.union_exports(inputs.files, inputs.rows, rejects)),
+        lambda: ops.clean_export_values(exports.union_exports(inputs.files, inputs.rows, stats)),
         f"{stage}/typed",
     )
     registered = _stage(spark, lambda: ops.register_profiles(profiles, inputs.files, run_time), f"{stage}/profiles")
@@ -203,7 +204,7 @@ def run_import(
     its fingerprint ``import_hash``) and ``profiles`` (versions). Each step writes its result under
     ``_imports/<input token>``: rejected files, the typed batch, registered
     profiles, the new rows with their ids, and per-batch counts. Later steps read
-    those tables, so the raw lines are read twice (rejects, typed batch) and a
+    those tables, so the raw lines are read twice (for what refusals and ranks need, then for their values) and a
     stopped run resumes at the first unfinished step. The new rows are appended
     last. After a stop during that, or another import in between, the next run compares
     fingerprints with what is stored by then; a repeated run finds all of them and appends

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.config import RECORD_VALUE_COLUMNS
 from cellgauge.functions.clean import is_missing, strip
+from cellgauge.session import staged
 
 # Header aliases: lower-cased, stripped name -> canonical column.
 ALIASES = {
@@ -109,17 +110,36 @@ def _lines_with_layout(files: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(layouts, on="file_id", how="inner")
 
 
-def import_rejects(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Files refused as a whole, with the first reason that applies."""
-    lines = _lines_with_layout(files, rows)
+# Lines per bucket of line numbers when ranking arrival; a window partition never
+# holds more than this many lines.
+LINE_BUCKET = 1 << 20
+
+
+def _bucket() -> Column:
+    return F.floor(F.col("line_no") / LINE_BUCKET).cast("long")
+
+
+def line_stats(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """All that refusals and arrival order need to know of the lines, from one scan: per file
+    and bucket of line numbers their count and range, the most fields a line has, and how many
+    lines have each required value."""
     f = F.col("fields")
-    stats = lines.groupBy("file_id").agg(
+    return _lines_with_layout(files, rows).groupBy("file_id", _bucket().alias("_b")).agg(
         F.count(F.lit(1)).alias("_lines"),
+        F.min("line_no").alias("_lo"),
+        F.max("line_no").alias("_hi"),
         F.max(F.size(f)).alias("_max_fields"),
-        *[
-            F.count_if(line_value(f, F.col(f"_pos_{c}")).isNotNull()).alias(f"_has_{c}")
-            for c in REQUIRED
-        ],
+        *[F.count_if(line_value(f, F.col(f"_pos_{c}")).isNotNull()).alias(f"_has_{c}") for c in REQUIRED],
+    )
+
+
+def import_rejects(files: DataFrame, rows: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Files refused as a whole, with the first reason that applies. ``stats`` may pass a
+    stored ``line_stats`` result, so that the lines are not read again."""
+    stats = (line_stats(files, rows) if stats is None else stats).groupBy("file_id").agg(
+        F.sum("_lines").alias("_lines"),
+        F.max("_max_fields").alias("_max_fields"),
+        *[F.sum(f"_has_{c}").alias(f"_has_{c}") for c in REQUIRED],
     )
     layouts = file_layouts(files).join(stats, on="file_id", how="left")
     required_absent = None
@@ -141,16 +161,16 @@ def import_rejects(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(
-    files: DataFrame, rows: DataFrame, fmt: str | None = None, rejects: DataFrame | None = None
-) -> DataFrame:
-    """Lines of accepted files with their layout columns (optionally one format).
-    ``rejects`` may pass an already computed (or stored) import_rejects result."""
-    rejected = (rejects if rejects is not None else import_rejects(files, rows)).select("file_id")
-    ok_files = files.join(rejected, on="file_id", how="left_anti")
+def accepted_files(files: DataFrame, rows: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    return files.join(import_rejects(files, rows, stats).select("file_id"), on="file_id", how="left_anti")
+
+
+def accepted_lines(files: DataFrame, rows: DataFrame, fmt: str | None = None) -> DataFrame:
+    """Lines of accepted files with their layout columns (optionally one format)."""
+    accepted = accepted_files(files, rows)
     if fmt is not None:
-        ok_files = ok_files.filter(file_format(F.col("file_path")) == fmt)
-    return _lines_with_layout(ok_files, rows)
+        accepted = accepted.filter(file_format(F.col("file_path")) == fmt)
+    return _lines_with_layout(accepted, rows)
 
 
 def _canonical_text(lines: DataFrame) -> list[Column]:
@@ -192,60 +212,42 @@ def coalesce_aliases(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-# Lines per bucket of line numbers when ranking arrival; a window partition never
-# holds more than this many lines.
-LINE_BUCKET = 1 << 20
-
-
-def arrival_seq(text: DataFrame) -> DataFrame:
+def _with_seq(lines: DataFrame, files: DataFrame, stats: DataFrame) -> DataFrame:
     """Add ``seq``: the 1-based rank of each line within its batch in arrival order
     (batch_pos, file_id, line_no).
 
-    Line numbers are cut into buckets of ``LINE_BUCKET``. One aggregation gives
-    every (file, bucket) its line count and number range, and a window over a
-    batch's (file, bucket) rows (never over its lines) gives the lines before
-    it. Inside a bucket without gaps a line's rank is plain arithmetic; only
-    buckets with gaps are numbered by a window partitioned by (file, bucket),
-    which holds at most ``LINE_BUCKET`` lines. Deterministic, and no step puts a
-    large file or batch into one task.
+    A window over a batch's (file, bucket) rows (never over its lines) gives the lines before
+    each bucket. Inside a bucket without gaps a line's rank is plain arithmetic. Only where some
+    bucket has gaps are the lines read once more, to number those buckets by a window that
+    holds at most ``LINE_BUCKET`` lines.
     """
-    bucketed = text.withColumn("_b", F.floor(F.col("line_no") / LINE_BUCKET).cast("long"))
-    stats = bucketed.groupBy("batch_id", "batch_pos", "file_id", "_b").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
-    )
     earlier = Window.partitionBy("batch_id").orderBy("batch_pos", "file_id", "_b").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = stats.select(
-        "file_id",
-        "_b",
-        "_lo",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        (F.col("_hi") - F.col("_lo") + 1 == F.col("_n")).alias("_dense"),
+    has_gaps = F.col("_hi") - F.col("_lo") + 1 != F.col("_lines")
+    offsets = stats.join(files.select("file_id", "batch_id", "batch_pos"), "file_id").select(
+        "file_id", "_b", "_lo", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"), has_gaps.alias("_gaps")
     )
     # One row per (file, bucket): AQE broadcasts it while it is small.
-    joined = bucketed.join(offsets, ["file_id", "_b"], "inner")
-    dense = joined.filter(F.col("_dense")).withColumn(
-        "seq", F.col("_before") + F.col("line_no") - F.col("_lo") + 1
-    )
-    in_bucket = Window.partitionBy("file_id", "_b").orderBy("line_no")
-    gaps = joined.filter(~F.col("_dense")).withColumn(
-        "seq", F.col("_before") + F.row_number().over(in_bucket)
-    )
-    out = dense.unionByName(gaps)
-    return out.drop("_b", "_lo", "_before", "_dense").withColumn("seq", F.col("seq").cast("long"))
+    joined = lines.withColumn("_b", _bucket()).join(offsets, ["file_id", "_b"], "inner")
+    ranked = joined.filter(~F.col("_gaps")).withColumn("seq", F.col("_before") + F.col("line_no") - F.col("_lo") + 1)
+    if not stats.filter(has_gaps).isEmpty():
+        in_bucket = Window.partitionBy("file_id", "_b").orderBy("line_no")
+        counted = joined.filter("_gaps").withColumn("seq", F.col("_before") + F.row_number().over(in_bucket))
+        ranked = ranked.unionByName(counted)
+    return ranked.withColumn("seq", F.col("seq").cast("long"))
 
 
-def union_exports(files: DataFrame, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+def union_exports(files: DataFrame, rows: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """All accepted lines, CSV and JSON together, tagged with batch, file and
     ``seq``: the 1-based arrival rank within the batch (batch_pos, then line_no).
 
-    The rank is taken on the raw lines; the canonical values are extracted once,
-    afterwards."""
-    lines = accepted_lines(files, rows, rejects=rejects)
-    ranked = arrival_seq(lines)
+    The lines are read twice: for ``line_stats``, which is written and tells both refusals and
+    ranks (``stats`` may pass a stored one), and for their values."""
+    stats = staged(line_stats(files, rows), "line_stats") if stats is None else stats
+    accepted = accepted_files(files, rows, stats)
+    ranked = _with_seq(_lines_with_layout(accepted, rows), accepted, stats)
     return ranked.select(
         "batch_id", "batch_pos", "file_id", "line_no", "seq", "file_path", "profile_name", "fmt",
         *_canonical_text(ranked),
     )
-

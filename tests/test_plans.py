@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+from cellgauge.operators import ingest
 from cellgauge.operators import records as R
 from cellgauge.operators import signal as S
 from cellgauge.operators.ranking import rank_within
 from cellgauge.session import remove_scratch
+from cellgauge.sources import exports
 from cellgauge.sources.tables import RECORDS_SCHEMA, read_table
 
 
@@ -52,3 +54,17 @@ def test_scratch_scope_removes_only_its_own_folders(spark):
     assert outside.count() == 2
     assert remove_scratch(spark) == 1
     assert os.path.isdir(spark.sparkContext.getCheckpointDir().replace("file:", ""))
+
+
+def test_raw_lines_are_read_twice(spark, small_dir):
+    """Once for the written statistics, once for the values."""
+    files, rows = (read_table(spark, small_dir, name) for name in ("export_files", "export_rows"))
+    typed = ingest.dedup_batch(ingest.clean_export_values(exports.union_exports(files, rows)))
+    for df in (exports.line_stats(files, rows), typed):
+        assert _scans(df, "export_rows") == 1
+
+
+def _scans(df, table: str) -> int:
+    """How often the plan reads ``table``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("FileScan" in line and f"{table}.parquet" in line for line in plan.splitlines())
