@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellgauge.config import DEFAULTS
 from cellgauge.functions.clean import NUMBER_PATTERN, strip
-from cellgauge.functions.signal import band_color, quality
+from cellgauge.functions.signal import band_color, cell_key, quality, round2
 from cellgauge.operators.signal import cell_signal_table
 
 BY_PROFILE = ("profile_id",)
@@ -22,6 +23,8 @@ CELL_KEY_PATTERN = r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+$"
 # Source labels written with newly saved locations.
 SOURCE_UPLOAD = "user_csv"
 SOURCE_TOWERS = "tower_table"
+# The zoom level a coverage map opens at, and the greatest latitude that web-map tiles show.
+MAP_ZOOM, MAP_LATITUDE = 12, 85.0511
 
 
 def _coordinate(c: str) -> F.Column:
@@ -141,3 +144,33 @@ def coverage_summary(cells: DataFrame, points: DataFrame, by: Sequence[str] = BY
         *by, F.col("cells").cast("long"), located.alias("located"),
         (F.col("cells") - located).cast("long").alias("unresolved"), "center_lat", "center_lon",
     )
+
+
+def cell_readings(records: DataFrame, weak: float = DEFAULTS.poor_signal) -> DataFrame:
+    """Per full cell identity, over all profiles: its readings, how many are at or below
+    ``weak``, and their sum."""
+    finite = F.col("rsrp").isNotNull() & ~F.isnan("rsrp") & (F.abs("rsrp") != float("inf"))
+    return records.filter(finite & F.col("cell_id").isNotNull()).groupBy(cell_key().alias("cell_key")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("rsrp") <= weak).alias("weak"), F.sum("rsrp").alias("rsrp_sum")
+    )
+
+
+def coverage_tiles(cells: DataFrame, resolved: DataFrame, zoom: int = MAP_ZOOM) -> DataFrame:
+    """Cells, readings and mean signal per web-map tile (Mercator projection, x from the west,
+    y from the north) for every zoom level up to ``zoom``.
+
+    ``cells`` are ``cell_readings``. Only the finest level looks at cells: a tile holds its four
+    quarters one level deeper, so the other levels are sums over the finest tiles.
+    """
+    lat, across = F.radians("lat"), float(1 << zoom)
+    x = F.floor(across * (F.col("lon") + 180) / 360)
+    y = F.floor(across * (1 - F.ln(F.tan(lat) + 1 / F.cos(lat)) / F.pi()) / 2)
+    shown = F.col("lat").between(-MAP_LATITUDE, MAP_LATITUDE) & (F.col("lon") >= -180) & (F.col("lon") < 180)
+    located = cells.join(resolved.select("cell_key", "lat", "lon").filter(shown), "cell_key")
+    sums = [F.sum(c).alias(c) for c in ("readings", "weak", "rsrp_sum")]
+    finest = located.groupBy(x.cast("int").alias("x"), y.cast("int").alias("y")).agg(F.count(F.lit(1)).alias("cells"), *sums)
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(zoom))))
+    above = [F.call_function("shiftright", F.col(c), zoom - F.col("zoom")).alias(c) for c in ("x", "y")]
+    tiles = levels.groupBy("zoom", *above).agg(F.sum("cells").alias("cells"), *sums)
+    mean = round2(F.col("rsrp_sum") / F.col("readings"))
+    return tiles.select("zoom", "x", "y", "cells", "readings", "weak", mean.alias("avg_rsrp"))

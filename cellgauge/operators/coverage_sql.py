@@ -63,3 +63,12 @@ SELECT m.profile_id, m.cells::BIGINT AS cells, coalesce(p.located, 0)::BIGINT AS
 FROM (SELECT profile_id, count(*) AS cells FROM cells GROUP BY 1) m
 LEFT JOIN (SELECT profile_id, count(*) AS located, avg(lat) AS center_lat, avg(lon) AS center_lon
            FROM points GROUP BY 1) p USING (profile_id)"""
+COVERAGE_TILES_SQL = COVERAGE_CHAIN_SQL + f"""
+, located AS (
+  SELECT r.cell_key, r.rsrp, l.lon, radians(l.lat) AS p
+  FROM (SELECT {_KEY} AS cell_key, rsrp FROM call_records WHERE isfinite(rsrp) AND cell_id IS NOT NULL) r
+  JOIN resolved l USING (cell_key) WHERE l.lat BETWEEN -85.0511 AND 85.0511 AND l.lon >= -180 AND l.lon < 180)
+SELECT z.zoom::INTEGER AS zoom, floor(2 ** z.zoom * (lon + 180) / 360)::INTEGER AS x,
+       floor(2 ** z.zoom * (1 - ln(tan(p) + 1 / cos(p)) / pi()) / 2)::INTEGER AS y, count(DISTINCT cell_key) AS cells,
+       count(*) AS readings, count(*) FILTER (WHERE rsrp <= -100) AS weak, round_even(avg(rsrp) * 100, 0) / 100 AS avg_rsrp
+FROM located, range(13) z(zoom) GROUP BY 1, 2, 3"""

@@ -166,3 +166,16 @@ SELECT id, profile_id, timestamp, call_type, phone_number, duration, cell_id, la
 UNION ALL
 SELECT id::BIGINT, profile_id, timestamp, call_type, phone_number, duration, cell_id, lac, mcc, mnc, radio_type,
        rsrp, source_file FROM appended"""
+IMPORT_CHECK_SQL = IMPORT_CHAIN_SQL + f"""
+, ig AS (SELECT file_id, list(raw_name ORDER BY position) FILTER (WHERE canonical IS NULL) AS names FROM h GROUP BY 1),
+bad AS (SELECT file_id, count(*) AS n, count(*) FILTER (WHERE typed.timestamp IS NULL AND s_ts <> '') AS times,
+               count(*) FILTER (WHERE (du_d IS NULL OR NOT isfinite(du_d)) AND s_du <> '') AS durations,
+               count(*) FILTER (WHERE (rs_d IS NULL OR NOT isfinite(rs_d)) AND s_rs <> '') AS readings
+        FROM c1 JOIN typed USING (file_id, line_no) GROUP BY 1)
+SELECT f.file_id, rej.reason, CASE WHEN header IS NOT NULL THEN coalesce(ig.names, []) END AS ignored_columns,
+       coalesce(bad.n, 0) AS rows_read, coalesce(bad.n, 0) - coalesce(d.n, 0) AS repeated_rows,
+       coalesce(d.n, 0) - coalesce(a.n, 0) AS known_rows, coalesce(a.n, 0) AS new_rows,
+       coalesce(bad.times, 0) AS bad_times, coalesce(bad.durations, 0) AS bad_durations, coalesce(bad.readings, 0) AS bad_readings
+FROM f LEFT JOIN rej USING (file_id) LEFT JOIN ig USING (file_id) LEFT JOIN bad USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) AS n FROM dd GROUP BY 1) d USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) AS n FROM appended GROUP BY 1) a USING (file_id)"""

@@ -1,4 +1,4 @@
-"""Keyed-table maintenance: contact edits, profile deletion and removal of stored duplicates.
+"""Keyed-table maintenance: contact edits, deleted and merged profiles, stored duplicates.
 
 Parquet files are immutable, so each change produces the whole new table as a
 DataFrame; jobs write it to a new folder, never over the one being read.
@@ -91,9 +91,35 @@ def stored_duplicates(records: DataFrame) -> DataFrame:
     return found.filter(F.col("id") != F.col("kept_id")).select("id", "kept_id", "import_hash")
 
 
-REMOVE_STORED_DUPLICATES_SQL = """
-WITH h AS (SELECT id, sha256(concat_ws('|', coalesce(profile_id::VARCHAR, ''), coalesce(strftime(timestamp, '%Y-%m-%d %H:%M:%S'), ''),
-                  coalesce(phone_number, ''), coalesce(call_type, ''), coalesce(cell_id, ''), coalesce(duration::VARCHAR, ''))) AS import_hash
-           FROM call_records),
+_CONTENT_SQL = """coalesce(strftime(timestamp, '%Y-%m-%d %H:%M:%S'), ''), coalesce(phone_number, ''),
+       coalesce(call_type, ''), coalesce(cell_id, ''), coalesce(duration::VARCHAR, '')"""
+REMOVE_STORED_DUPLICATES_SQL = f"""
+WITH h AS (SELECT id, sha256(concat_ws('|', coalesce(profile_id::VARCHAR, ''), {_CONTENT_SQL})) AS import_hash FROM call_records),
 k AS (SELECT *, min(id) OVER (PARTITION BY import_hash) AS kept_id FROM h)
 SELECT id, kept_id, import_hash FROM k WHERE id <> kept_id"""
+
+
+def merged_records(records: DataFrame, folded: Sequence[int], into: int) -> DataFrame:
+    """What becomes of the records when profiles ``folded`` are merged into profile ``into``:
+    id, former_profile_id, import_hash under the new owner, and kept_id.
+
+    Calls that several of these profiles stored, or one of them repeatedly, get the same
+    fingerprint; the smallest id stays (kept_id), whichever profile it came from."""
+    covered = records.filter(F.col("profile_id").isin(*folded, into))
+    hashed = covered.select("id", F.col("profile_id").alias("former_profile_id"), fingerprint(F.lit(into)).alias("import_hash"))
+    kept = hashed.groupBy("import_hash").agg(F.min("id").alias("kept_id"))
+    return hashed.join(kept, "import_hash").select("id", "former_profile_id", "import_hash", "kept_id")
+
+
+def records_after_merge(records: DataFrame, merged: DataFrame, folded: Sequence[int], into: int) -> DataFrame:
+    """All records once ``merged`` (a stored ``merged_records`` result) takes effect. Records of
+    other profiles pass through without a shuffle."""
+    concerned = F.col("profile_id").isin(*folded, into)
+    staying = records.filter(concerned).join(merged.filter("id != kept_id"), "id", "left_anti")
+    return records.filter(~concerned).unionByName(staying.withColumn("profile_id", F.lit(into).cast("long")))
+
+
+MERGE_PROFILES_SQL = f"""
+WITH h AS (SELECT id, profile_id AS former_profile_id, sha256(concat_ws('|', '2', {_CONTENT_SQL})) AS import_hash
+           FROM call_records WHERE profile_id IN (1, 2, 3))
+SELECT *, min(id) OVER (PARTITION BY import_hash) AS kept_id FROM h"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.operators import coverage as ops
 from cellgauge.operators.signal import cell_signal_table
-from cellgauge.session import new_run_dir, scratch_scope
+from cellgauge.session import new_run_dir, scratch_scope, staged
 from cellgauge.sources.landing import location_lines
 from cellgauge.sources.tables import SCHEMAS, read_table
 
@@ -89,3 +89,9 @@ def coverage_report(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_
     points.sortWithinPartitions("profile_id").write.parquet(f"{run}/coverage_points")
     points = spark.read.parquet(f"{run}/coverage_points")
     return ops.coverage_summary(cells, points)
+
+
+def coverage_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage map of all profiles as web-map tiles; the records are aggregated once."""
+    cells = staged(ops.cell_readings(read_table(spark, data_dir, "call_records")), "cell_readings")
+    return ops.coverage_tiles(cells, _resolve(spark, data_dir, cells)[1])

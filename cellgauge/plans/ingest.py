@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.signal import fingerprint
 from cellgauge.operators import ingest as ops
-from cellgauge.session import new_run_dir, scratch_scope
+from cellgauge.session import new_run_dir, scratch_scope, staged
 from cellgauge.sources import exports
 from cellgauge.sources.landing import export_tables, read_export_files
 from cellgauge.sources.tables import RECORDS_SCHEMA, SCHEMAS, STORE_SCHEMA, read_table
@@ -304,3 +304,21 @@ def import_from_files(spark: SparkSession, data_dir: str, run_time: str = DEFAUL
         inputs = ImportInputs(*export_tables(read_table(spark, data_dir, "landed_files")))
         paths = run_import(spark, inputs, store, run_time)
     return spark.read.parquet(paths["appended"]).drop("batch_id")
+
+
+def import_check(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Dry run of an import: one row per export file with what would become of it. Writes every
+    value that can't be read beside it; stored records and profiles stay as they are."""
+    i = ImportInputs.read(spark, data_dir)
+    run = new_run_dir(spark, "import_check")
+    with scratch_scope(spark):
+        stats = staged(exports.line_stats(i.files, i.rows), "line_stats")
+        text = staged(exports.union_exports(i.files, i.rows, stats), "export_text")
+        ops.unreadable_values(text).write.parquet(f"{run}/unreadable")
+        typed = staged(ops.clean_export_values(text), "typed")
+        registered = ops.register_profiles(read_table(spark, data_dir, "profiles"), i.files, run_time)
+        appended = ops.append_new_records(read_table(spark, data_dir, "call_records"), registered, typed)
+        rejects = exports.import_rejects(i.files, i.rows, stats)
+        unreadable = spark.read.parquet(f"{run}/unreadable")
+        ops.import_check(i.files, rejects, typed, appended, unreadable).write.parquet(f"{run}/files")
+    return spark.read.parquet(f"{run}/files")

@@ -143,3 +143,19 @@ def remove_stored_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = spark.read.parquet(f"{out}/removed")
     recs.join(removed, "id", "left_anti").write.parquet(f"{out}/call_records.parquet")
     return removed
+
+
+def merge_profiles(spark: SparkSession, data_dir: str, folded: tuple[int, ...] = (1, 3), into: int = 2) -> DataFrame:
+    """Write records and profiles with profiles ``folded`` merged into ``into``, no call stored
+    twice; return what became of each record concerned. ``into`` must be a stored profile."""
+    if into in folded:
+        raise ValueError(f"profile {into} can't be merged into itself")
+    recs, profiles = read_table(spark, data_dir, "call_records"), read_table(spark, data_dir, "profiles")
+    if profiles.filter(F.col("id") == into).isEmpty():
+        raise ValueError(f"no profile {into} to merge into")
+    out = new_run_dir(spark, "merge_profiles")
+    tables.merged_records(recs, folded, into).write.parquet(f"{out}/merged")
+    merged = spark.read.parquet(f"{out}/merged")
+    tables.records_after_merge(recs, merged, folded, into).write.parquet(f"{out}/call_records.parquet")
+    profiles.filter(~F.col("id").isin(*folded)).write.parquet(f"{out}/profiles.parquet")
+    return merged

@@ -76,3 +76,37 @@ def test_tiers_and_tower_codes(spark):
     again = C.resolve_cell_locations(wanted, merged, C.scan_cell_locations(uploads), found)
     assert {r.tier for r in again.collect()} == {1}
     assert C.upsert_cell_locations(merged, again, "2026-01-03 00:00:00").count() == merged.count()
+
+
+def test_merged_profiles_store_no_call_twice(spark):
+    call = dict(timestamp="2025-05-01 10:00:00", phone_number="+1", call_type="MISSED", duration=0)
+    recs = records(
+        spark,
+        [
+            dict(call, profile_id=3, rsrp=-90.0),
+            dict(call, profile_id=2, rsrp=-80.0),
+            dict(call, profile_id=2, duration=5),
+            dict(call, profile_id=1, duration=5),
+            dict(call, profile_id=4),
+            dict(call, profile_id=4),
+        ],
+    )
+    merged = TB.merged_records(recs, [1, 3], 2)
+    assert {(r.id, r.former_profile_id, r.kept_id) for r in merged.collect()} == {(1, 3, 1), (2, 2, 1), (3, 2, 3), (4, 1, 3)}
+    after = TB.records_after_merge(recs, merged, [1, 3], 2)
+    assert sorted((r.id, r.profile_id, r.rsrp) for r in after.filter("profile_id != 4").collect()) == [(1, 2, -90.0), (3, 2, None)]
+    assert after.filter("profile_id = 4").count() == 2
+    again = TB.merged_records(after, [1, 3], 2)
+    assert again.filter("id != kept_id or former_profile_id != 2").isEmpty()
+
+
+def test_tiles_hold_their_quarters(spark):
+    places = [("a", 0.0, 0.0), ("b", 52.5, 13.4), ("c", -85.0511, 179.99), ("pole", 89.0, 0.0), ("edge", 0.0, 180.0)]
+    cells = spark.createDataFrame([(k, 2, 1, -190.5) for k, _, _ in places], "cell_key string, readings long, weak long, rsrp_sum double")
+    tiles = C.coverage_tiles(cells, spark.createDataFrame(places, "cell_key string, lat double, lon double")).collect()
+    found = {(t.zoom, t.x, t.y): t.cells for t in tiles}
+    assert {k for k in found if k[0] == 12} == {(12, 2048, 2048), (12, 2200, 1343), (12, 4095, 4095)}
+    for zoom in range(12):
+        for x, y in {(x, y) for z, x, y in found if z == zoom}:
+            assert found[zoom, x, y] == sum(n for (z, a, b), n in found.items() if z == zoom + 1 and (a // 2, b // 2) == (x, y))
+    assert found[0, 0, 0] == 3 and {t.avg_rsrp for t in tiles} == {-95.25}
