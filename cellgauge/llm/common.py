@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.session import staged
+from cellgauge.session import new_scratch_dir, scratch_scope, staged
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,8 +23,14 @@ def rows_kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataF
     while row in docs.columns:
         row += "_"
     numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    kept = judge(numbered.select(F.col(row).alias("doc_id"), "text", "lang", "source"))
-    return numbered.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
+    path = new_scratch_dir(docs.sparkSession, "kept")
+    # Only the verdicts outlive the judging; its other tables are deleted. As their size is then
+    # known, the documents are shuffled only where the verdicts are too many to broadcast.
+    with scratch_scope(docs.sparkSession):
+        kept = judge(numbered.select(F.col(row).alias("doc_id"), "text", "lang", "source"))
+        kept.select(F.col("doc_id").alias(row)).write.parquet(path)
+    kept = docs.sparkSession.read.schema(f"{row} long").parquet(path)
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def lower_words(text: bytes | None) -> list[bytes]:

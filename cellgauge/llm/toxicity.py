@@ -7,15 +7,19 @@ thresholds between grades; the result is the expected severity.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import read, rows_kept
+from cellgauge.llm.common import read
 from cellgauge.llm.decontamination import item_words
 
+#: A text is toxic from this expected grade on.
+LIMIT = 0.5
+
 
 def word_features(word: bytes) -> set[str]:
     """A word and its beginnings of four to six letters."""
@@ -76,19 +80,16 @@ class SeverityModel:
         return float((1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))).sum())
 
 
-def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
-    """Per row: doc_id, severity (expected grade) and toxic (severity >= limit).
+def severity(spark: SparkSession, model: SeverityModel, text: str = "text") -> Column:
+    """The expected grade of the texts in a column. Only the texts go to Python."""
+    sent = spark.sparkContext.broadcast(model)
 
-    A null or empty text has no features, which is the clean case; repeated rows are each
-    scored; other columns are ignored.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches):
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, cache = sent.value, {}
-        for b in batches:
+        for texts in batches:
             out = []
-            for text in b["text"]:
+            for text in texts:
                 words = set(item_words(text))
                 if len(cache) > 400_000:
                     cache.clear()
@@ -96,10 +97,18 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
                     cache[w] = {x for x in word_features(w) if x in model.weights}
                 held = set().union(*filter(None, map(cache.__getitem__, words)))
                 out.append(model.severity(sum(model.weights[x] for x in held)))
-            yield pd.DataFrame({"doc_id": b["doc_id"], "severity": out})
+            yield pd.Series(out, dtype=float)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(score, f"doc_id {kind}, severity double")
+    return score(F.col(text).cast("binary"))
+
+
+def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = LIMIT) -> DataFrame:
+    """Per row: doc_id, severity (expected grade) and toxic (severity >= limit).
+
+    A null or empty text has no features, which is the clean case; repeated rows are each
+    scored; other columns are ignored.
+    """
+    scored = docs.select("doc_id", severity(docs.sparkSession, model).alias("severity"))
     return scored.withColumn("toxic", F.col("severity") >= limit)
 
 
@@ -142,4 +151,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are not toxic."""
     model = train_severity(docs, read(spark, data_dir, "labels"))
-    return rows_kept(docs, lambda rows: score_toxicity(rows, model).filter("not toxic"))
+    return docs.filter(severity(spark, model) < LIMIT)
