@@ -10,12 +10,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import plain, read, rows_kept
+from cellgauge.llm.common import plain, read
+
+#: Words of a window, and about how many bytes of item texts the workers hold at once.
+WINDOW, BLOCK_BYTES = 10, 1 << 24
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _TABLE = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -52,7 +57,27 @@ def _index(items: list, window: int, rarity: dict[bytes, int]) -> dict:
     return {k: [(*place, {w: sorted(ids) for w, ids in ws.items()}) for place, ws in v.items()] for k, v in index.items()}
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 1 << 24) -> DataFrame:
+def _blocks(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
+    """The window index of each block of items, held by the workers."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")).filter("item_id is not null and text is not null")
+    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
+    for block in range(blocks):
+        rows = [(r["item_id"], item_words(bytes(r["text"]))) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
+        rarity = _rarity(docs, {w for _, ws in rows for w in ws})
+        yield docs.sparkSession.sparkContext.broadcast(_index(rows, window, rarity))
+
+
+def _passages(words: list[bytes], table: dict) -> Iterator[tuple[int, int, list[str]]]:
+    """Every occurrence of an indexed window: its first word's place, its size and its items."""
+    n = len(words)
+    for i in [i for i, w in enumerate(words) if w in table]:
+        for at, size, windows in table[words[i]]:
+            start = i - at
+            if start >= 0 and start + size <= n and (of := windows.get(tuple(words[start : start + size]))):
+                yield start, size, of
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with n_words, hits (places of words inside any occurrence of an item's
     window) and items (ids, as sorted strings, of the items that occur).
 
@@ -60,36 +85,44 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     in turn, so any number of items is matched. A null text has no words and no hits; an
     item without words matches nothing; repeated rows are each marked.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")).filter("item_id is not null and text is not null")
-    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
     own = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
     marked = docs.select(*own, F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
     kind = marked.schema
-    for block in range(blocks):
-        rows = [(r["item_id"], item_words(bytes(r["text"]))) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        rarity = _rarity(docs, {w for _, ws in rows for w in ws})
-        index = docs.sparkSession.sparkContext.broadcast(_index(rows, window, rarity))
+    for index in _blocks(docs, benchmark, window, block_bytes):
 
         def mark(batches, index=index):
-            table = index.value
             for batch in batches:
                 counts, hits, found = [], [], []
                 for text, h, ids in zip(batch["text"], batch["hits"], batch["items"]):
                     words = item_words(text.encode() if text else None)
-                    hit, got, n = set(h), set(ids), len(words)
-                    for i in [i for i, w in enumerate(words) if w in table]:
-                        for at, size, windows in table[words[i]]:
-                            start = i - at
-                            if start >= 0 and start + size <= n and (of := windows.get(tuple(words[start : start + size]))):
-                                hit.update(range(start, start + size))
-                                got.update(of)
-                    counts.append(n), hits.append(sorted(hit)), found.append(sorted(got))
+                    hit, got = set(h), set(ids)
+                    for start, size, of in _passages(words, index.value):
+                        hit.update(range(start, start + size))
+                        got.update(of)
+                    counts.append(len(words)), hits.append(sorted(hit)), found.append(sorted(got))
                 yield plain(batch).assign(n_words=counts, hits=hits, items=found)
 
         marked = marked.mapInPandas(mark, kind)
     return marked
 
 
+def _holds_passage(index: Broadcast, text: str = "text") -> Column:
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(True for _ in _passages(item_words(t), index.value)) for t in texts], dtype=bool)
+
+    return holds(F.col(text).cast("binary"))
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` whose text holds no window of any item. Only texts go to Python, and
+    a text is left at its first passage."""
+    clean = docs
+    for index in _blocks(docs, benchmark, window, block_bytes):
+        clean = clean.filter(~_holds_passage(index))
+    return clean
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words inside benchmark passages and a digest of the items found."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -102,5 +135,4 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without any benchmark passage."""
-    items = read(spark, data_dir, "benchmark")
-    return rows_kept(docs, lambda rows: find_contamination(rows.select("doc_id", "text"), items).filter(F.size("hits") == 0))
+    return without_passages(docs, read(spark, data_dir, "benchmark"))
