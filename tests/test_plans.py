@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
-from cellgauge.operators import ingest
+from cellgauge.operators import alerts, ingest
 from cellgauge.operators import records as R
 from cellgauge.operators import signal as S
 from cellgauge.operators.ranking import rank_within
 from cellgauge.session import remove_scratch
 from cellgauge.sources import exports
 from cellgauge.sources.tables import RECORDS_SCHEMA, read_table
+from tests.helpers import records
 
 
 def test_one_profile_prunes_partitions(spark, small_dir):
@@ -64,6 +65,16 @@ def test_raw_lines_are_read_twice(spark, small_dir):
         assert _scans(df, "export_rows") == 1
 
 
+def test_more_missed_calls_take_more_tasks(spark, monkeypatch):
+    calls = [dict(call_type="MISSED", phone_number=str(i % 4), timestamp=f"2026-01-{1 + i // 4:02d} 08:00:00") for i in range(40)]
+    expected = sorted(alerts.missed_call_bursts(records(spark, calls), 2).collect())
+    monkeypatch.setattr(alerts, "ROWS_PER_WINDOW_TASK", 8)
+    got = alerts.missed_call_bursts(records(spark, calls), 2)
+    # Each of the 40 calls counts in its own day and in the one before.
+    assert "_b#" in (plan := got._jdf.queryExecution().executedPlan().toString()) and ", 11), REPARTITION_BY_NUM" in plan
+    assert len(expected) == 4 and sorted(got.collect()) == expected
+
+
 def _scans(df, table: str) -> int:
     """How often the plan reads ``table``."""
     plan = df._jdf.queryExecution().executedPlan().toString()
