@@ -34,6 +34,9 @@ CSV_WRITE_OPTIONS = {**_CSV_COMMON, "emptyValue": '""', "quoteAll": "false"}
 # a quoted empty field stays ''.
 CSV_READ_OPTIONS = {**_CSV_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
+# A CSV file whose values may hold line breaks is read whole by one task, so files stay small.
+CSV_ROWS_PER_FILE = 500_000
+
 
 def _write(df: DataFrame, path: str, by: tuple[str, ...]) -> None:
     """Write one result table. Report tables are small per profile, so they are one
@@ -90,7 +93,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     if rows.isEmpty():
         return spark.createDataFrame([], RECORD_EXPORT_SCHEMA)
     out = f"{new_run_dir(spark, 'export')}/records_csv"
-    rows.write.options(**CSV_WRITE_OPTIONS).csv(out)
+    rows.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(out)
     return spark.read.schema(RECORD_EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(out)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from cellgauge.operators import coverage as C
 from cellgauge.operators import tables as TB
+from cellgauge.plans import reports
 from cellgauge.sources.tables import SCHEMAS
 from tests.helpers import records
 
@@ -110,3 +111,11 @@ def test_tiles_hold_their_quarters(spark):
         for x, y in {(x, y) for z, x, y in found if z == zoom}:
             assert found[zoom, x, y] == sum(n for (z, a, b), n in found.items() if z == zoom + 1 and (a // 2, b // 2) == (x, y))
     assert found[0, 0, 0] == 3 and {t.avg_rsrp for t in tiles} == {-95.25}
+
+
+def test_csv_export_is_read_back_in_small_files(spark, small_dir, monkeypatch):
+    whole = reports.export_csv(spark, small_dir)
+    monkeypatch.setattr(reports, "CSV_ROWS_PER_FILE", 500)
+    cut = reports.export_csv(spark, small_dir)
+    assert len(cut.inputFiles()) >= whole.count() / 500 > 1
+    assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
