@@ -19,6 +19,7 @@ from cellgauge.plans import ingest as plans
 from cellgauge.sources.landing import export_tables
 from cellgauge.sources.tables import SCHEMAS, read_table
 from cellgauge.streaming.jobs import appended_by_imports
+from tests.helpers import records
 
 RUN_TIME = "2026-01-02 00:00:00"
 CALL = "2025-03-04 07:{:02d}:00,MISSED,0301,0,7701,-70"
@@ -88,6 +89,18 @@ def test_same_file_under_two_profiles_and_changed_text_under_one_path(spark, sto
     assert contents(spark, store) == [("new", 1), ("new", 2), ("old", 1), ("old", 2), ("old", 3)]
 
 
+def test_a_new_store_has_one_file_for_each_small_profile(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    calls_of_20 = records(spark, [dict(profile_id=i % 20) for i in range(200)])
+    for _ in range(4):
+        calls_of_20.coalesce(1).write.mode("append").parquet(f"{folder}/in/call_records.parquet")
+    spark.createDataFrame([], SCHEMAS["profiles"]).write.parquet(f"{folder}/in/profiles.parquet")
+    plans.seed_store(spark, f"{folder}/in", f"{folder}/store")
+    stored = plans.stored_records(spark, f"{folder}/store")
+    assert stored.count() == 800
+    assert len(stored.inputFiles()) == 20
+
+
 def test_imports_read_stored_fingerprints_only(spark, store):
     found = inputs(spark, ("old", "a.csv", calls(1, 2)))
     typed = plans.ops.clean_export_values(plans.exports.union_exports(found.files, found.rows))
