@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellgauge.llm.common import lower_words, read, rows_kept, staged
+from cellgauge.llm.common import lower_words, number_bits, read, rows_kept, rows_numbered, staged
 
 BINS, ROWS = 128, 4
 #: Members of a bucket that all others are compared with, and those whose differences tell
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             yield pd.DataFrame({"doc": batch["doc_id"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
 
-    near = text.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    near = rows_numbered(text, "doc_id", staged(number_bits(members.select("doc")), "numbers"))
     sets = staged(near.mapInPandas(shingle, "doc long, shingles array<long>"), "shingles")
     order = Window.partitionBy("band").orderBy("turn", "doc")
     sample = staged(members.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE), "sample")

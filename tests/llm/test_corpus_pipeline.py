@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 import corpus_pipeline
+from cellgauge.llm.common import number_bits, rows_kept, rows_numbered
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, hits string, kept string, toxic string, band string, _row string"
 
@@ -55,3 +56,20 @@ def test_pipeline_runs_whole_and_on_empty_tables(spark, folder):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{empty}/{table}.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_rows_are_found_by_the_bits_of_their_numbers(spark):
+    rows = spark.createDataFrame([(n, "own") for n in (-65, -64, -1, 0, 1, 63, 64, 2**62, None, 1)], "n long, block string")
+    wanted = spark.createDataFrame([(n,) for n in (-65, -1, 1, 63, 2**62, 2**62, 5, None)], "n long")
+    assert sorted(r.n for r in rows_numbered(rows, "n", number_bits(wanted)).collect()) == [-65, -1, 1, 1, 63, 2**62]
+
+
+def test_many_kept_rows_need_no_shuffle_of_the_texts(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text", "'en' AS lang", "'web' AS source")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        kept = rows_kept(docs, lambda rows: rows.filter("text % 3 > 0"))
+        assert kept.count() == 13_333 and "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
