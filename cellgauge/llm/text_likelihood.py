@@ -2,8 +2,8 @@
 
 The pieces of an existing vocabulary, weighted by its scores and one re-estimation on the
 corpus, can spell a word in many ways; a forward recursion in log space sums over all of
-them. Each distinct word is scored once. Frequent words reach the documents by broadcast,
-the others by a join.
+them. Each distinct word is scored once, and so is each start that sorted words share.
+Frequent words reach the documents by broadcast, the others by a join.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +41,8 @@ class Lattice:
     def __init__(self, pieces: dict[str, float]):
         total = math.log(sum(pieces.values()))
         self.pieces = {p: math.log(v) - total for p, v in pieces.items()}
-        self.longest = max(len(p) for p in pieces if not p.startswith("<0x"))
+        #: All ends of pieces, so that a search backwards knows when no piece can follow.
+        self.tails = {p[i:]: -math.inf for p in pieces for i in range(1, len(p))} | self.pieces
 
     @classmethod
     def from_model(cls, path: str) -> Lattice:
@@ -58,34 +61,50 @@ class Lattice:
         return cls(pieces)
 
     def _arcs(self, s: str, end: int) -> list[tuple[int, float]]:
-        get = self.pieces.get
-        arcs = [(i, p) for i in range(max(0, end - self.longest), end) if (p := get(s[i:end])) is not None]
+        arcs = []
+        for i in range(end - 1, -1, -1):
+            p = self.tails.get(s[i:end])
+            if p is None:
+                break
+            if p > -math.inf:
+                arcs.append((i, p))
         if s[end - 1] not in self.pieces:
             arcs.append((end - 1, sum(map(self.pieces.__getitem__, _bytes(s[end - 1])))))
         return arcs
 
-    def word(self, word: bytes) -> float:
-        """The log probability of a word over all its segmentations."""
-        s = _START + word.decode("utf-8", "replace")
-        alpha = [0.0]
-        for end in range(1, len(s) + 1):
-            alpha.append(_sum([alpha[i] + p for i, p in self._arcs(s, end)]))
-        return alpha[-1]
-
-    def expected(self, word: bytes, times: float, into: dict[str, float]) -> None:
-        """Add how often each piece is used in ``times`` occurrences of the word."""
-        s = _START + word.decode("utf-8", "replace")
-        alpha, arcs = [0.0], [[]]
-        for end in range(1, len(s) + 1):
-            arcs.append(self._arcs(s, end))
-            alpha.append(_sum([alpha[i] + p for i, p in arcs[end]]))
-        weight = [0.0] * len(s) + [times]
-        for end in range(len(s), 0, -1):
-            for i, p in arcs[end]:
-                part = weight[end] * math.exp(alpha[i] + p - alpha[end])
-                weight[i] += part
-                for piece in [s[i:end]] if s[i:end] in self.pieces else _bytes(s[i:end]):
-                    into[piece] += part
+    def words(self, words: Iterable[bytes]) -> Iterator[float]:
+        """The log probability of each word over all its segmentations. Words with the same
+        start share its part of the recursion if they are neighbours, as in sorted words."""
+        last, alpha = "", [0.0]
+        for word in words:
+            s = _START + word.decode("utf-8", "replace")
+            del alpha[len(os.path.commonprefix([last, s])) + 1 :]
+            for end in range(len(alpha), len(s) + 1):
+                alpha.append(_sum([alpha[i] + p for i, p in self._arcs(s, end)]))
+            last = s
+            yield alpha[-1]
+
+    def expected(self, words: Iterable[tuple[bytes, float]]) -> dict[str, float]:
+        """How often each piece is used in all words, given with their occurrences. A start that
+        neighbours share passes its uses on once, after the last word that has it."""
+        used: dict[str, float] = defaultdict(float)
+        last, alpha, arcs, weight = "", [0.0], [[]], [0.0]
+        for word, times in chain(words, [(None, 0.0)]):
+            s = "" if word is None else _START + word.decode("utf-8", "replace")
+            for end in range(len(last), len(os.path.commonprefix([last, s])), -1):
+                total, uses = alpha.pop(), weight.pop()
+                for i, p in arcs.pop():
+                    part = uses * math.exp(alpha[i] + p - total)
+                    weight[i] += part
+                    for piece in [last[i:end]] if last[i:end] in self.pieces else _bytes(last[i:end]):
+                        used[piece] += part
+            for end in range(len(alpha), len(s) + 1):
+                arcs.append(self._arcs(s, end))
+                alpha.append(_sum([alpha[i] + p for i, p in arcs[end]]))
+                weight.append(0.0)
+            weight[-1] += times
+            last = s
+        return used
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -113,14 +132,11 @@ def text_likelihood(docs: DataFrame, learn: F.Column, model_path: str, frequent:
     """
     sc = docs.sparkSession.sparkContext
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), learn.alias("learn"))
-    counts = staged(_word_counts(rows), "word_counts")
+    counts = staged(_word_counts(rows).sortWithinPartitions("word"), "word_counts")
     first = sc.broadcast(Lattice.from_model(model_path))
 
     def spell(batches):
-        used: dict[str, float] = defaultdict(float)
-        for b in batches:
-            for word, n in zip(b["word"], b["n"]):
-                first.value.expected(word, n, used)
+        used = first.value.expected((word, n) for b in batches for word, n in zip(b["word"], b["n"]))
         yield pd.DataFrame({"piece": pd.Series(list(used), dtype=object), "n": pd.Series(list(used.values()), dtype=float)})
 
     used = {r["piece"]: r["n"] for r in counts.filter("n > 0").mapInPandas(spell, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()}
@@ -132,7 +148,7 @@ def text_likelihood(docs: DataFrame, learn: F.Column, model_path: str, frequent:
 
     def likely(batches):
         for b in batches:
-            yield b.assign(base=[math.log10(n + 0.5) - scale for n in b["n"]], model=[lattice.value.word(w) / math.log(10) for w in b["word"]])
+            yield b.assign(base=[math.log10(n + 0.5) - scale for n in b["n"]], model=[p / math.log(10) for p in lattice.value.words(b["word"])])
 
     words = staged(counts.mapInPandas(likely, "word binary, n long, base double, model double"), "word_scores")
     top = words.orderBy(F.desc("n"), "word").limit(frequent).collect()

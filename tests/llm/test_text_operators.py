@@ -183,6 +183,27 @@ def test_likelihood_is_a_log_probability(docs, none):
     assert text_likelihood(none, F.lit(True), path).count() == 0
 
 
+def test_sorted_words_share_the_work_on_their_starts(monkeypatch):
+    lattice = Lattice({"▁": 1, "a": 2, "b": 3, "ab": 4, "▁ab": 5, "bab": 1})
+    words = {b"ab": 2, b"abab": 1, b"ababb": 3, b"b": 1, b"bab": 5}
+
+    def ways(s):
+        return [[p, *rest] for p in lattice.pieces if s.startswith(p) for rest in ways(s[len(p) :])] if s else [[]]
+
+    def chance(way):
+        return math.exp(sum(map(lattice.pieces.get, way)))
+
+    steps, arcs = [], Lattice._arcs
+    monkeypatch.setattr(Lattice, "_arcs", lambda self, s, end: steps.append(s[:end]) or arcs(self, s, end))
+    spelt = {w: ways("▁" + w.decode()) for w in words}
+    totals = {w: sum(map(chance, found)) for w, found in spelt.items()}
+    assert list(lattice.words(words)) == pytest.approx([math.log(t) for t in totals.values()])
+    assert len(steps) == len(set(steps)) == 9
+    used = {p: sum(n * chance(way) / totals[w] * way.count(p) for w, n in words.items() for way in spelt[w]) for p in lattice.pieces}
+    assert lattice.expected(words.items()) == pytest.approx(used)
+    assert len(steps) == 18
+
+
 def test_characters_outside_the_vocabulary_are_learnt(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert "驫" not in Lattice.from_model(path).pieces
