@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,14 +116,38 @@ def _word_counts(docs: DataFrame) -> DataFrame:
         for b in batches:
             for text, learn in zip(b["text"], b["learn"]):
                 (seen if learn else of).update(lower_words(text))
-            if len(seen) + len(of) > 300_000:
-                yield pd.DataFrame({"word": [*seen, *of], "n": [*seen.values(), *[0] * len(of)]})
-                seen, of = Counter(), Counter()
+                if len(seen) + len(of) > 300_000:
+                    yield pd.DataFrame({"word": [*seen, *of], "n": [*seen.values(), *[0] * len(of)]})
+                    seen, of = Counter(), Counter()
         yield pd.DataFrame({"word": [*seen, *of], "n": [*seen.values(), *[0] * len(of)]})
 
     return docs.select("text", "learn").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def add_frequent(batches: Iterable[pa.RecordBatch], scores: dict[bytes, tuple], end: tuple, most: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Per text: its tokens, the sums of the scores (known, base, model) of its end and frequent words,
+    and its other words with their occurrences. As these take far more memory than the text, they
+    are handed on once there are ``most`` of them, however many texts came in one batch."""
+    for b in batches:
+        start, sums, words, times, ends = 0, [], [], [], [0]
+        for row, text in enumerate(b["text"], 1):
+            found, (seen, base, model) = Counter(lower_words(text.as_py())), end
+            for w, k in found.items():
+                if t := scores.get(w):
+                    seen, base, model = seen + k * t[0], base + k * t[1], model + k * t[2]
+                else:
+                    words.append(w)
+                    times.append(k)
+            sums.append((found.total() + 1, seen, base, model))
+            ends.append(len(words))
+            if len(words) >= most or row == b.num_rows:
+                rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "k"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64()] * 2 + [pa.float64()] * 2)]
+                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)
+                yield pa.record_batch([b["doc_id"].slice(start, row - start), *columns, rare], ["doc_id", "n_tokens", "seen", "base", "model", "rare"])
+                start, sums, words, times, ends = row, [], [], [], [0]
+
+
 def text_likelihood(docs: DataFrame, learn: F.Column, model_path: str, frequent: int = 50_000) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score (add-one-half word
     frequencies) and score (the lattice), both log10 probabilities of the whole text.
@@ -155,22 +180,8 @@ def text_likelihood(docs: DataFrame, learn: F.Column, model_path: str, frequent:
     table = sc.broadcast({bytes(r["word"]): (r["n"] > 0, r["base"], r["model"]) for r in top})
     end = (int(ends > 0), math.log10(ends + 0.5) - scale, lattice.value.pieces[_END] / math.log(10))
 
-    def add(batches):
-        get = table.value.get
-        for b in batches:
-            out = []
-            for doc, text in zip(b["doc_id"], b["text"]):
-                found, (seen, base, model), rare = Counter(lower_words(text)), end, []
-                for w, k in found.items():
-                    if t := get(w):
-                        seen, base, model = seen + k * t[0], base + k * t[1], model + k * t[2]
-                    else:
-                        rare.append({"word": w, "k": k})
-                out.append((doc, found.total() + 1, seen, base, model, rare))
-            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "seen", "base", "model", "rare"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    part = staged(rows.mapInPandas(add, f"doc_id {kind}, n_tokens long, seen long, base double, model double, rare array<struct<word:binary,k:long>>"), "text_scores")
+    part = staged(rows.mapInArrow(lambda batches: add_frequent(batches, table.value, end), f"doc_id {kind}, n_tokens long, seen long, base double, model double, rare array<struct<word:binary,k:long>>"), "text_scores")
     rare = part.select("doc_id", F.inline("rare")).join(words, "word").groupBy("doc_id").agg(
         F.sum(F.when(F.col("n") > 0, F.col("k")).otherwise(0)).alias("s"), F.sum(F.col("k") * F.col("base")).alias("b"), F.sum(F.col("k") * F.col("model")).alias("m")
     )

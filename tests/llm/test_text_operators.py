@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from cellgauge.llm.packing import pack, plan_bins
 from cellgauge.llm.quality_classifier import QualityModel, score_quality
 from cellgauge.llm.quality_rules import quality_rules
 from cellgauge.llm.sharding import assign_shards
-from cellgauge.llm.text_likelihood import Lattice, text_likelihood
+from cellgauge.llm.text_likelihood import Lattice, add_frequent, text_likelihood
 from cellgauge.llm.token_counts import count_tokens
 from cellgauge.llm.tokenizing import LatinEncoder, UnitCache, units
 from cellgauge.llm.toxicity import SeverityModel, score_toxicity, text_features
@@ -183,6 +184,19 @@ def test_likelihood_is_a_log_probability(docs, none):
     assert text_likelihood(none, F.lit(True), path).count() == 0
 
 
+def test_rare_words_of_many_texts_are_handed_on_in_parts():
+    texts = [None if i == 7 else f"The the {' '.join(f'w{i}x{k}' for k in range(20))} w{i}x0".encode() for i in range(500)]
+    batch = pa.record_batch({"doc_id": pa.array(range(500)), "text": pa.array(texts, pa.binary())})
+    parts = list(add_frequent([batch, batch.slice(0, 0)], {b"the": (True, -1.0, -2.0)}, (1, -0.5, -0.25), most=100))
+    assert len(parts) == 100 and max(sum(map(len, p["rare"].to_pylist())) for p in parts) == 100
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert rows.pop(7) == {"doc_id": 7, "n_tokens": 1, "seen": 1, "base": -0.5, "model": -0.25, "rare": []}
+    for r in rows:
+        rare = [{"word": b"w%dx%d" % (r["doc_id"], k), "k": 1 + (k == 0)} for k in range(20)]
+        assert r == {"doc_id": r["doc_id"], "n_tokens": 24, "seen": 3, "base": -2.5, "model": -4.25, "rare": rare}
+    assert [r["doc_id"] for r in rows] == [i for i in range(500) if i != 7]
+
+
 def test_sorted_words_share_the_work_on_their_starts(monkeypatch):
     lattice = Lattice({"▁": 1, "a": 2, "b": 3, "ab": 4, "▁ab": 5, "bab": 1})
     words = {b"ab": 2, b"abab": 1, b"ababb": 3, b"b": 1, b"bab": 5}
