Import check (import_check): find new rows by fingerprint before moving their values

Symptom: A dry run shuffled far more than it read: all stored records went through two shuffles, and each import line's values through three.
Evidence: Event logs at 3,000,000 stored records and 797,790 export lines: the filter on touched days moved 140 MB of stored records before the join on fingerprints moved 64 MB again, and lines took 53 to 113 MB in each step.
Fix: Stored records send only their fingerprint, as bytes, in one shuffle. Kept lines are grouped and written once; only fingerprints and row numbers take part in finding and ranking new rows, and the values join them last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1370 -> 1215 s, shuffle 5.75 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.81 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 237 -> 218 MB; at 6 GB of input CPU 6487 -> 5750 s, shuffle 45.94 -> 27.60 GB, spill 2.61 -> 2.50 GB, read 9.46 -> 11.84 GB, longest task 114 -> 101 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1330 -> 1253 s, shuffle 5.82 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.85 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 271 -> 218 MB.

@@ -319,9 +319,11 @@ def import_check(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN
         text = staged(exports.union_exports(i.files, i.rows, stats), "export_text")
         ops.unreadable_values(text).write.parquet(f"{run}/unreadable")
         typed = staged(ops.clean_export_values(text), "typed")
+        kept = staged(ops.kept_rows(typed), "kept_rows")
         registered = ops.register_profiles(read_table(spark, data_dir, "profiles"), i.files, run_time)
-        appended = ops.append_new_records(read_table(spark, data_dir, "call_records"), registered, typed)
+        appended = ops.append_new_records(read_table(spark, data_dir, "call_records"), registered, typed, kept)
         rejects = exports.import_rejects(i.files, i.rows, stats)
         unreadable = spark.read.parquet(f"{run}/unreadable")
-        ops.import_check(i.files, rejects, typed, appended, unreadable).write.parquet(f"{run}/files")
+        dedup = ops.dedup_batch(typed, kept)
+        ops.import_check(i.files, rejects, typed, dedup, appended, unreadable).write.parquet(f"{run}/files")
     return spark.read.parquet(f"{run}/files")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions import clean
 from cellgauge.operators import ingest
+from cellgauge.session import staged
 from cellgauge.sources import exports
 from cellgauge.sources.tables import SCHEMAS
 
@@ -134,6 +135,35 @@ def test_second_import_inserts_nothing(spark):
     assert ingest.append_new_records(stored_after, registered, typed).count() == 0
 
 
+def test_repeated_lines_names_and_missing_values_are_stored_once_for_each_profile(spark):
+    """A line handed over twice, a name two profiles have, and lines with hardly any value."""
+    good = ["2026-01-01 08:00:00", "MISSED", "+1", "0", "101", "20", "310", "260", "LTE", "-80"]
+    bare = ["junk", None, None, None, None, None, None, None, None, "-90"]
+    files = manifest(spark, [dict(file_id=1, path="a.csv"), dict(file_id=2, path="b.csv", batch_id=2), dict(file_id=3, path="c.csv", batch_id=None)])
+    rows = lines(spark, [(1, 1, good), (1, 1, good), (1, 3, bare), (2, 1, bare), (2, 2, good), (3, 1, [*good[:2], "+3"])])
+    registered = spark.createDataFrame([(1, "dev"), (2, "dev"), (3, None)], "id long, name string")
+    typed = ingest.clean_export_values(exports.union_exports(files, rows))
+    stored = spark.createDataFrame([(9, None), (None, 2)], "id long, profile_id long").select(
+        *[F.col(c) if c in ("id", "profile_id") else F.lit(None).cast(t.dataType).alias(c) for c, t in zip(SCHEMAS["call_records"].names, SCHEMAS["call_records"])]
+    )
+    first = ingest.append_new_records(stored, registered, typed)
+    got = sorted((r.profile_id, r.file_id, r.line_no, r.phone_number, r.rsrp, r.source_file, r.batch_id) for r in first.collect())
+    assert got == [
+        (p, *row) for p in (1, 2) for row in [(1, 1, "+1", -80.0, "a.csv", 1), (1, 3, "", -90.0, "a.csv", 1), (3, 1, "+3", None, "c.csv", None)]
+    ]
+    assert sorted(r.id for r in first.collect()) == list(range(10, 16))
+
+
+def test_rows_are_grouped_once_for_repeats_and_new_rows(spark):
+    good = ["2026-01-01 08:00:00", "MISSED", "+1", "0", "101", "20", "310", "260", "LTE", "-80"]
+    files = manifest(spark, [dict(file_id=1, path="a.csv")])
+    typed = ingest.clean_export_values(exports.union_exports(files, lines(spark, [(1, n, good) for n in (1, 2, 3)])))
+    kept = staged(ingest.kept_rows(typed), "kept_rows")
+    found = ingest.dedup_batch(typed, kept)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.collect() == ingest.dedup_batch(typed).collect() == [(1, 1, 1, 2)]
+
+
 def test_arrival_order_with_gaps_in_line_numbers(spark, monkeypatch):
     monkeypatch.setattr(exports, "LINE_BUCKET", 4)
     good = ["2026-01-01 08:00:00", "MISSED", "+1", "0", "101", "20", "310", "260", "LTE", "-80"]

@@ -106,8 +106,8 @@ def test_imports_read_stored_fingerprints_only(spark, store):
     typed = plans.ops.clean_export_values(plans.exports.union_exports(found.files, found.rows))
     registered = spark.read.parquet(f"{store}/profiles/v_seed")
     first = plans.ops.append_new_records(plans.stored_records(spark, store), registered, typed)
-    untouched = {c: F.raise_error(F.lit(f"{c} was read")).cast("string") for c in ("phone_number", "call_type", "cell_id", "duration")}
-    stored = first.filter("line_no = 1").select("id", "profile_id", "timestamp", "import_hash").withColumns(untouched)
+    untouched = {c: F.raise_error(F.lit(f"{c} was read")).cast("string") for c in ("timestamp", "phone_number", "call_type", "cell_id", "duration")}
+    stored = first.filter("line_no = 1").select("id", "profile_id", "import_hash").withColumns(untouched)
     assert [r.line_no for r in plans.ops.append_new_records(stored, registered, typed).collect()] == [2]
 
 
