Import counts (import_counts): group the lines of a batch once

Symptom: Counting an import shuffled far more than it read, and grouped every line by content twice: to find new rows, then to count the repeats.
Evidence: Event logs at 3,000,000 stored records and 797,790 export lines: 496 MB shuffled at first and 343 MB since new rows are found by fingerprint, of which 29 MB were the second grouping.
Fix: The kept rows are written once with their count of repeats; new rows and counts both read that table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1142 -> 1151 s, shuffle 5.73 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.78 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 261 -> 218 MB; at 6 GB of input CPU 5695 -> 4992 s, shuffle 45.03 -> 29.22 GB, spill 2.71 -> 2.61 GB, read 11.11 -> 11.96 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1051 -> 1092 s, shuffle 5.86 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.82 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 271 -> 218 MB.

@@ -181,12 +181,13 @@ def _stage_steps(spark, inputs, records, profiles, stage, run_time, counts) -> d
         f"{stage}/typed",
     )
     registered = _stage(spark, lambda: ops.register_profiles(profiles, inputs.files, run_time), f"{stage}/profiles")
-    appended = _stage(spark, lambda: ops.append_new_records(records, registered, typed), f"{stage}/appended")
+    kept = _stage(spark, lambda: ops.kept_rows(typed), f"{stage}/kept")
+    appended = _stage(spark, lambda: ops.append_new_records(records, registered, typed, kept), f"{stage}/appended")
     out = {"rejects": rejects, "typed": typed, "profiles": registered, "appended": appended}
     if counts:
         out["import_counts"] = _stage(
             spark,
-            lambda: ops.import_counts(inputs.files, rejects, typed, ops.dedup_batch(typed), appended),
+            lambda: ops.import_counts(inputs.files, rejects, typed, ops.dedup_batch(typed, kept), appended),
             f"{stage}/import_counts",
         )
     return out

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions import clean
 from cellgauge.operators import ingest
-from cellgauge.session import staged
+from cellgauge.plans import ingest as plans
+from cellgauge.session import new_run_dir, staged
 from cellgauge.sources import exports
 from cellgauge.sources.tables import SCHEMAS
 
@@ -164,6 +165,18 @@ def test_rows_are_grouped_once_for_repeats_and_new_rows(spark):
     assert found.collect() == ingest.dedup_batch(typed).collect() == [(1, 1, 1, 2)]
 
 
+def test_import_counts_group_the_rows_once(spark, monkeypatch):
+    good = ["2026-01-01 08:00:00", "MISSED", "+1", "0", "101", "20", "310", "260", "LTE", "-80"]
+    files = manifest(spark, [dict(file_id=1, path="a.csv")])
+    stored, profiles = (spark.createDataFrame([], SCHEMAS[name]) for name in ("call_records", "profiles"))
+    grouped, group = [], ingest.kept_rows
+    monkeypatch.setattr(ingest, "kept_rows", lambda typed: grouped.append(1) or group(typed))
+    inputs = plans.ImportInputs(files, lines(spark, [(1, n, good) for n in (1, 2, 3)]))
+    steps = plans.stage_import(spark, inputs, stored, profiles, new_run_dir(spark, "import"))
+    assert steps["import_counts"].collect() == [(1, "dev", 1, 0, 3, 2, 1, 0)]
+    assert len(grouped) == 1
+
+
 def test_arrival_order_with_gaps_in_line_numbers(spark, monkeypatch):
     monkeypatch.setattr(exports, "LINE_BUCKET", 4)
     good = ["2026-01-01 08:00:00", "MISSED", "+1", "0", "101", "20", "310", "260", "LTE", "-80"]
