@@ -111,6 +111,21 @@ def test_imports_read_stored_fingerprints_only(spark, store):
     assert [r.line_no for r in plans.ops.append_new_records(stored, registered, typed).collect()] == [2]
 
 
+def test_an_import_reads_its_lines_twice(spark, store):
+    """Once for the digest and what refusals and ranks need, once for the values."""
+    found, read = inputs(spark, ("old", "a.csv", calls(*range(5)))), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(file_id):
+        read.add(1)
+        return file_id
+
+    rows = found.rows.withColumn("file_id", counted.asNondeterministic()("file_id"))
+    plans.run_import(spark, plans.ImportInputs(found.files, rows), store, RUN_TIME)
+    assert contents(spark, store) == [("old", m) for m in range(5)]
+    assert read.value == 10
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_landed_files_equal_plain_readers(spark, data_root, folder):
     landed = read_table(spark, f"{data_root}/{folder}", "landed_files")
